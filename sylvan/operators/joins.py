@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to the planner.
+
+    Meant for dimension tables whose size does not grow with the fact data (coefficient
+    tables); the row count is checked once, at plan-building time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
