@@ -164,21 +164,38 @@ def visit_duration(a: Column, x: Column, i: Column) -> Column:
     return x.withField("duration", interval_days(_prev(a, i)[DATE], x[DATE]))
 
 
+def stage(*rules: Rule) -> Rule:
+    """Several rules applied in one rewrite of the array.
+
+    Each rule sees the element as the previous rule of the stage left it, but its
+    neighbours as they were when the stage began.  A stage is therefore only formed of
+    rules that read no neighbour field written by an earlier rule of the same stage, and
+    gives exactly the result of applying them one after the other.
+    """
+    def rule(a: Column, x: Column, i: Column) -> Column:
+        for r in rules:
+            x = r(a, x, i)
+        return x
+    return rule
+
+
 def repair_rules(null_is_live: bool = False) -> tuple[Rule, ...]:
-    """The ordered rules of one repair pass."""
+    """The ordered rules of one repair pass, grouped into seven array rewrites.
+
+    Order: revive false deaths; fill a status gap between live rows with 'Live', between a
+    live and a dead row with 'Dead'; back-fill 'Standing dead'; carry genus, species and
+    area forward; clamp diameter decreases; interpolate single diameter gaps; carry the
+    last diameter; transition flags; diameter from the next row on ingrowth, from the
+    previous row on growth; removal, standing-dead and zombie flags with the date fill;
+    days since the previous event.
+    """
     return (
-        revive_false_deaths(null_is_live),
-        fill_status_gap(null_is_live, lambda n: is_live(n, null_is_live), "Live"),
-        fill_status_gap(null_is_live, is_dead, "Dead"),
-        backfill_standing_dead,
-        carry_forward,
-        clamp_decrease,
-        interpolate_gap,
-        carry_last,
-        transition_flags(null_is_live),
-        fill_ingrowth_diameter,
-        fill_growth_diameter,
-        state_flags(null_is_live),
+        stage(revive_false_deaths(null_is_live), carry_forward),
+        stage(fill_status_gap(null_is_live, lambda n: is_live(n, null_is_live), "Live"), clamp_decrease),
+        stage(fill_status_gap(null_is_live, is_dead, "Dead"), interpolate_gap),
+        stage(backfill_standing_dead, carry_last),
+        stage(transition_flags(null_is_live), fill_ingrowth_diameter),
+        stage(fill_growth_diameter, state_flags(null_is_live)),
         visit_duration,
     )
 

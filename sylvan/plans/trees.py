@@ -260,8 +260,10 @@ def visit_durations(census: DataFrame, min_height: float = MIN_HEIGHT) -> DataFr
 # Panel -------------------------------------------------------------------------------
 
 def _converged(result: Column) -> Column:
-    return F.when(result["done"], result["arr"]).otherwise(F.raise_error(F.concat(
-        F.lit("tree panel repair did not converge for tree "), F.coalesce(F.col("individualID"), F.lit("NULL")))))
+    """The repaired array, or a failure naming the tree when repair did not settle."""
+    failure = F.raise_error(F.concat(F.lit("tree panel repair did not converge for tree "),
+                                     F.coalesce(F.col("individualID"), F.lit("NULL"))))
+    return let(result, lambda r: F.when(r["done"], r["arr"]).otherwise(failure))
 
 
 def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int | None = None,
