@@ -51,11 +51,8 @@ def taxon_word(name: Column | str, position: int) -> Column:
 
 
 def plot_code(trap_id: Column | str) -> Column:
-    """Second '_'-separated token of a trap identifier, as text ('037'); NULL if absent.
-
-    A single trailing separator is not a token (``'A_'`` has no plot code).
-    """
-    return F.get(F.split(F.regexp_replace(col(trap_id), "_$", ""), "_", -1), 1)
+    """Second '_'-separated token of a trap identifier, as text ('037'); NULL without a '_'."""
+    return F.when(col(trap_id).contains("_"), F.split_part(col(trap_id), F.lit("_"), F.lit(2)))
 
 
 def as_timestamp(c: Column | str) -> Column:

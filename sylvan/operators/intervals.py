@@ -39,7 +39,8 @@ def covered_day_range(t0: Column, last_k: Column, start: Column, end: Column) ->
     to ``min(floor(days(t0, end)), K)``.  NULL bounds cover nothing.
     """
     lo = (F.floor(interval_days(t0, start)) + 1).cast("int")
-    hi = F.least(F.floor(interval_days(t0, end)).cast("int"), last_k)
+    # ``least`` skips NULL arguments, so a NULL end must be kept NULL explicitly.
+    hi = F.when(end.isNotNull(), F.least(F.floor(interval_days(t0, end)).cast("int"), last_k))
     return lo, hi
 
 

@@ -51,7 +51,7 @@ def _select_plots(samples: DataFrame, plots: Iterable[str] | None) -> DataFrame:
 
 
 def _class_carbon(c: str):
-    return F.lit(1.0 / GRAMS_PER_KG) * skip_sum(carbon_per_area(f"{c}DryMass", "area"))
+    return skip_sum(carbon_per_area(f"{c}DryMass", "area") / F.lit(GRAMS_PER_KG))
 
 
 def root_carbon(samples: DataFrame, plots: Iterable[str] | None = None) -> DataFrame:

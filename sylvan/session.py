@@ -10,7 +10,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session with AQE on and the web UI off, for tests and single-machine runs."""
+    """A local session with AQE on and the web UI off, for tests and single-machine runs.
+
+    ``checkpoint_dir`` is used only when the session names no shared folder of its own.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("sylvan")
@@ -25,7 +28,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_root(spark, required=False):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
