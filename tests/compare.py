@@ -16,6 +16,7 @@ FIELD_TABLES = ("tree_measurements", "tree_tags", "plot_years", "allometry", "di
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for t in FIELD_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
@@ -28,7 +29,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v == 0.0:
+        if abs(v) < 1e-9:
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (pd.Timestamp, datetime)):
