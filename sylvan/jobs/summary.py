@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import litter, roots, soil, summary, trees
 from .common import tables
-from .trees import _panel
+from .trees import stored_panel
 
 
 def site_carbon_summary(spark: SparkSession, root: str) -> DataFrame:
     """Yearly tree, litter, root and soil carbon per site."""
-    report = trees.tree_carbon_report(_panel(spark, root))
+    report = trees.tree_carbon_report(stored_panel(spark, root))
     mass, traps = tables(spark, root, "litter_mass", "litter_traps")
     annual = litter.annual_litterfall(litter.litterfall_daily(litter.litter_trap_rates(mass, traps)))
     masses, cores = tables(spark, root, "root_masses", "root_cores")

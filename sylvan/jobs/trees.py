@@ -14,9 +14,19 @@ def _census(spark: SparkSession, root: str) -> DataFrame:
     return trees.tree_census(*tables(spark, root, *CENSUS_TABLES))
 
 
+def stored_census(spark: SparkSession, root: str) -> DataFrame:
+    """The census joined once, written per site to the shared folder and read back.
+
+    The panel reads it three times (selection, plot events, median dates); reading the
+    stored table replaces three evaluations of the joins, and cuts the lineage so that a
+    lost executor does not redo them.
+    """
+    return store_result(spark, _census(spark, root), "tree_panel", root, "census")
+
+
 def _panel(spark: SparkSession, root: str, **kw) -> DataFrame:
     (allometry,) = tables(spark, root, "allometry")
-    return trees.tree_panel(_census(spark, root), allometry, **kw)
+    return trees.tree_panel(stored_census(spark, root), allometry, **kw)
 
 
 def tree_census(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +115,8 @@ def panel_single_pass(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tree_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Dense, repaired, flagged panel with biomass."""
-    return _panel(spark, root)
+    """Dense, repaired, flagged panel with biomass, stored per site for the carbon reports."""
+    return stored_panel(spark, root)
 
 
 def tree_panel_fixed_passes(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -121,12 +131,12 @@ def tree_panel_reference_live(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_counts_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Tree counts per plot and event."""
-    return trees.tree_counts_per_event(_panel(spark, root))
+    return trees.tree_counts_per_event(stored_panel(spark, root))
 
 
 def _flux(metric: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return trees.carbon_flux(_panel(spark, root), metric)
+        return trees.carbon_flux(stored_panel(spark, root), metric)
     job.__name__ = f"{metric}_carbon"
     job.__doc__ = f"{metric.replace('_', ' ').capitalize()} carbon per plot and event (kg C/m2)."
     return job
@@ -142,32 +152,32 @@ removal_carbon = _flux("removal")
 
 def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree turnover detail."""
-    return trees.turnover_detail(_panel(spark, root))
+    return trees.turnover_detail(stored_panel(spark, root))
 
 
 def growth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree growth detail."""
-    return trees.growth_detail(_panel(spark, root))
+    return trees.growth_detail(stored_panel(spark, root))
 
 
 def ingrowth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree ingrowth detail."""
-    return trees.ingrowth_detail(_panel(spark, root))
+    return trees.ingrowth_detail(stored_panel(spark, root))
 
 
 def removal_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree removal detail."""
-    return trees.removal_detail(_panel(spark, root))
+    return trees.removal_detail(stored_panel(spark, root))
 
 
 def stored_panel(spark: SparkSession, root: str) -> DataFrame:
     """Compute the panel once, write it per site to the shared folder and read it back."""
-    return store_result(spark, _panel(spark, root), "tree_carbon_report", root, "panel")
+    return store_result(spark, _panel(spark, root), "tree_panel", root, "panel")
 
 
 def tree_carbon_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per-plot carbon balance check."""
-    return trees.tree_carbon_balance(trees.plot_event_fluxes(_panel(spark, root)))
+    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root)))
 
 
 def tree_carbon_report(spark: SparkSession, root: str) -> DataFrame:

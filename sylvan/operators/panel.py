@@ -1,30 +1,36 @@
 """Per-tree histories and the ordered repair rules of the tree panel.
 
 A tree's history (one element per survey event, ordered by event name) is small and
-independent of every other tree, so the panel keeps it as one sorted array per tree.
-Each rule rewrites one or a few fields of every element at once, reading the array as
-the previous rule left it; neighbours beyond either end are NULL.  A pass applies the
-rules in order, and passes are folded with ``aggregate`` until one changes nothing.
-That is one shuffle (grouping rows by tree), a plan of constant size and no driver loop.
-
-Each rule's output is bound to a lambda variable with ``let`` so that it is computed
-once per tree, not once per element that reads it.
+independent of every other tree, so the panel keeps it as arrays on one row per tree.
+Each rule rewrites one whole array at once, reading it as the previous rule left it;
+neighbours beyond either end are NULL.  A pass applies the rules in order, and passes are
+folded with ``aggregate`` until one changes nothing.  That is a plan of constant size with
+no driver loop and no Python worker.
+
+Only statuses and diameters feed back into later passes, so the fold carries just those
+two arrays.  Everything else is a function of the converged arrays or of the number of
+passes and is derived once afterwards: the transition flags (computed from the statuses a
+pass ends with), the carried genus, species and plot area (each pass carries them one
+event further), the filled dates and the days between events.
+
+Each rule's output is bound to a lambda variable with ``let`` so that it is computed once
+per tree, not once per element that reads it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import REMOVED, STANDING_DEAD, interval_days, is_dead, is_live
 
 Rule = Callable[[Column, Column, Column], Column]
 
-STATUS, DIAM, DATE = "plantStatus", "stemDiameter", "date"
 FLAGS = ("turnover_flag", "growth_status", "ingrowth_status", "removal_flag", "standing_dead_flag", "zombie_flag")
 CARRIED = ("GENUS", "SPECIES", "totalSampledAreaTrees")
+LIVE_LABEL, DEAD_LABEL = "Live", "Dead"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,11 +38,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def each(arr: Column, rule: Rule) -> Column:
-    """Apply ``rule(arr, element, index)`` to every element of ``arr``."""
+def rewrite(arr: Column, rule: Rule) -> Column:
+    """A new array with ``rule(arr, element, index)`` for every element of ``arr``."""
     return F.transform(arr, lambda x, i: rule(arr, x, i))
 
 
+def field(arr: Column, name: str) -> Column:
+    """One field of an array of structs, as an array."""
+    return F.transform(arr, lambda x: x[name])
+
+
 def _prev(a: Column, i: Column) -> Column:
     return F.get(a, i - 1)
 
@@ -45,192 +56,204 @@ def _next(a: Column, i: Column) -> Column:
     return F.get(a, i + 1)
 
 
-def _first(i: Column) -> Column:
-    return i == 0
-
-
 def _last(a: Column, i: Column) -> Column:
     return i == F.size(a) - 1
 
 
-def _set(x: Column, field: str, cond: Column, value: Column) -> Column:
-    return x.withField(field, F.when(cond, value).otherwise(x[field]))
+# Diameter rules ---------------------------------------------------------------------
 
-
-# Diameter smoothing ---------------------------------------------------------------
-
-def clamp_decrease(a: Column, x: Column, i: Column) -> Column:
+def clamp_decrease(d: Column, x: Column, i: Column) -> Column:
     """A diameter below the previous one takes the previous value (one step, not a running max)."""
-    p = _prev(a, i)[DIAM]
-    return _set(x, DIAM, ~_first(i) & p.isNotNull() & (x[DIAM] < p), p)
+    p = _prev(d, i)
+    return F.when(x < p, p).otherwise(x)
 
 
-def interpolate_gap(a: Column, x: Column, i: Column) -> Column:
+def interpolate_gap(d: Column, x: Column, i: Column) -> Column:
     """A missing diameter with both neighbours present becomes their midpoint (dates ignored)."""
-    p, n = _prev(a, i)[DIAM], _next(a, i)[DIAM]
-    return _set(x, DIAM, ~_last(a, i) & x[DIAM].isNull() & p.isNotNull() & n.isNotNull(), F.lit(0.5) * (p + n))
+    p, n = _prev(d, i), _next(d, i)
+    return F.when(x.isNull() & p.isNotNull() & n.isNotNull(), F.lit(0.5) * (p + n)).otherwise(x)
 
 
-def carry_last(a: Column, x: Column, i: Column) -> Column:
+def carry_last(d: Column, x: Column, i: Column) -> Column:
     """A missing final diameter takes the previous one."""
-    p = _prev(a, i)[DIAM]
-    return _set(x, DIAM, _last(a, i) & x[DIAM].isNull() & p.isNotNull(), p)
+    return F.when(_last(d, i) & x.isNull(), _prev(d, i)).otherwise(x)
 
 
-SMOOTHING: tuple[Rule, ...] = (clamp_decrease, interpolate_gap, carry_last)
+def smooth_diameters(d: Column) -> Column:
+    """One pass of the three diameter rules over a diameter array."""
+    return let(rewrite(d, clamp_decrease), lambda d1: let(rewrite(d1, interpolate_gap),
+                                                          lambda d2: rewrite(d2, carry_last)))
 
 
-# Status rules ---------------------------------------------------------------------
+# Status rules -----------------------------------------------------------------------
 
 def revive_false_deaths(null_is_live: bool) -> Rule:
     """Dead followed by live becomes 'Live'."""
-    def rule(a, x, i):
-        cond = ~_last(a, i) & is_dead(x[STATUS]) & is_live(_next(a, i)[STATUS], null_is_live)
-        return _set(x, STATUS, cond, F.lit("Live"))
+    def rule(s, x, i):
+        return F.when(~_last(s, i) & is_dead(x) & is_live(_next(s, i), null_is_live), F.lit(LIVE_LABEL)).otherwise(x)
     return rule
 
 
 def fill_status_gap(null_is_live: bool, next_test: Callable[[Column], Column], label: str) -> Rule:
     """A missing status between a live row and a row passing ``next_test`` becomes ``label``."""
-    def rule(a, x, i):
-        p, n = _prev(a, i)[STATUS], _next(a, i)[STATUS]
-        cond = (~_last(a, i) & p.isNotNull() & n.isNotNull() & is_live(p, null_is_live)
-                & x[STATUS].isNull() & next_test(n))
-        return _set(x, STATUS, cond, F.lit(label))
+    def rule(s, x, i):
+        p, n = _prev(s, i), _next(s, i)
+        cond = x.isNull() & p.isNotNull() & n.isNotNull() & is_live(p, null_is_live) & next_test(n)
+        return F.when(cond, F.lit(label)).otherwise(x)
     return rule
 
 
-def backfill_standing_dead(a: Column, x: Column, i: Column) -> Column:
+def backfill_standing_dead(s: Column, x: Column, i: Column) -> Column:
     """A missing or dead status before 'Standing dead' becomes 'Standing dead'."""
-    n = _next(a, i)[STATUS]
-    cond = ~_last(a, i) & n.isNotNull() & (n == STANDING_DEAD) & (x[STATUS].isNull() | is_dead(x[STATUS]))
-    return _set(x, STATUS, F.coalesce(cond, F.lit(False)), F.lit(STANDING_DEAD))
+    cond = F.coalesce(_next(s, i) == STANDING_DEAD, F.lit(False)) & (x.isNull() | is_dead(x))
+    return F.when(cond, F.lit(STANDING_DEAD)).otherwise(x)
 
 
-def carry_forward(a: Column, x: Column, i: Column) -> Column:
-    """Missing genus, species and plot area take the previous row's values, each on its own."""
-    p = _prev(a, i)
-    for f in CARRIED:
-        x = _set(x, f, ~_first(i) & x[f].isNull(), p[f])
-    return x
+def status_rules(null_is_live: bool) -> tuple[Rule, ...]:
+    """Revive false deaths; fill a gap between live rows with 'Live', between live and dead with
+    'Dead'; back-fill 'Standing dead'."""
+    return (revive_false_deaths(null_is_live),
+            fill_status_gap(null_is_live, lambda n: is_live(n, null_is_live), LIVE_LABEL),
+            fill_status_gap(null_is_live, is_dead, DEAD_LABEL),
+            backfill_standing_dead)
 
 
-# Flags and gap fills that depend on them -------------------------------------------
+# Transition flags -------------------------------------------------------------------
 
-def transition_flags(null_is_live: bool) -> Rule:
-    """Turnover (live to dead or missing), growth (live to live), ingrowth (missing to live)."""
-    def rule(a, x, i):
-        p, s = _prev(a, i)[STATUS], x[STATUS]
-        later = ~_first(i)
-        return (x.withField("turnover_flag", later & is_live(p, null_is_live) & (is_dead(s) | s.isNull()))
-                 .withField("growth_status", later & is_live(p, null_is_live) & is_live(s, null_is_live))
-                 .withField("ingrowth_status", later & p.isNull() & is_live(s, null_is_live)))
-    return rule
+def growth(s: Column, i: Column, null_is_live: bool) -> Column:
+    """Live at the previous event and at this one."""
+    return (i > 0) & is_live(_prev(s, i), null_is_live) & is_live(F.get(s, i), null_is_live)
 
 
-def fill_ingrowth_diameter(a: Column, x: Column, i: Column) -> Column:
-    """A missing diameter on ingrowth (not last) takes the next row's."""
-    return _set(x, DIAM, x["ingrowth_status"] & x[DIAM].isNull() & ~_last(a, i), _next(a, i)[DIAM])
+def ingrowth(s: Column, i: Column, null_is_live: bool) -> Column:
+    """No status at the previous event, live at this one."""
+    return (i > 0) & _prev(s, i).isNull() & is_live(F.get(s, i), null_is_live)
 
 
-def fill_growth_diameter(a: Column, x: Column, i: Column) -> Column:
-    """A missing diameter on growth takes the previous row's."""
-    return _set(x, DIAM, x["growth_status"] & x[DIAM].isNull(), _prev(a, i)[DIAM])
+def turnover(s: Column, i: Column, null_is_live: bool) -> Column:
+    """Live at the previous event, dead or unrecorded at this one."""
+    x = F.get(s, i)
+    return (i > 0) & is_live(_prev(s, i), null_is_live) & (is_dead(x) | x.isNull())
 
 
-def state_flags(null_is_live: bool) -> Rule:
-    """Removal, standing dead and zombie flags, and the date filled from the plot-event median.
+def removal(s: Column, i: Column, null_is_live: bool) -> Column:
+    """Live at the previous event and 'Removed' now; NULL when the status is missing."""
+    return F.when((i == 0) | ~is_live(_prev(s, i), null_is_live), F.lit(False)).otherwise(F.get(s, i) == REMOVED)
 
-    ``removal_flag`` is NULL where the previous row is live and the status is missing;
-    ``standing_dead_flag`` is NULL where the status is missing.
-    """
-    def rule(a, x, i):
-        p, s = _prev(a, i)[STATUS], x[STATUS]
-        removal = F.when(_first(i) | ~is_live(p, null_is_live), F.lit(False)).otherwise(s == REMOVED)
-        return (x.withField("removal_flag", removal)
-                 .withField("standing_dead_flag", s == STANDING_DEAD)
-                 .withField("zombie_flag", is_live(s, null_is_live) & is_dead(p))
-                 .withField(DATE, F.coalesce(x[DATE], x["med_date"])))
-    return rule
 
+def zombie(s: Column, i: Column, null_is_live: bool) -> Column:
+    """Live right after a dead status."""
+    return is_live(F.get(s, i), null_is_live) & is_dead(_prev(s, i))
 
-def fill_date(a: Column, x: Column, i: Column) -> Column:
-    """A missing date takes the plot-event median date."""
-    return x.withField(DATE, F.coalesce(x[DATE], x["med_date"]))
 
+# Passes -----------------------------------------------------------------------------
 
-def visit_duration(a: Column, x: Column, i: Column) -> Column:
-    """Signed fractional days since the previous event's date; NULL on the first event."""
-    return x.withField("duration", interval_days(_prev(a, i)[DATE], x[DATE]))
+def _chain(arr: Column, rules: tuple[Rule, ...], body: Callable[[Column], Column]) -> Column:
+    if not rules:
+        return body(arr)
+    return let(rewrite(arr, rules[0]), lambda out: _chain(out, rules[1:], body))
 
 
-def stage(*rules: Rule) -> Rule:
-    """Several rules applied in one rewrite of the array.
+def repair_pass(s: Column, d: Column, null_is_live: bool = False) -> Column:
+    """One ordered pass over status and diameter arrays; returns ``struct(s, d)``.
 
-    Each rule sees the element as the previous rule of the stage left it, but its
-    neighbours as they were when the stage began.  A stage is therefore only formed of
-    rules that read no neighbour field written by an earlier rule of the same stage, and
-    gives exactly the result of applying them one after the other.
+    Statuses first, then the three diameter rules, then a missing diameter takes the next
+    one on ingrowth (not at the end) and the previous one on growth, with both transitions
+    read from the statuses of this pass.
     """
-    def rule(a: Column, x: Column, i: Column) -> Column:
-        for r in rules:
-            x = r(a, x, i)
-        return x
-    return rule
+    def diameters(s4: Column) -> Column:
+        def from_next(d3, x, i):
+            return F.when(ingrowth(s4, i, null_is_live) & x.isNull() & ~_last(d3, i), _next(d3, i)).otherwise(x)
 
+        def from_prev(d4, x, i):
+            return F.when(growth(s4, i, null_is_live) & x.isNull(), _prev(d4, i)).otherwise(x)
 
-def repair_rules(null_is_live: bool = False) -> tuple[Rule, ...]:
-    """The ordered rules of one repair pass, grouped into seven array rewrites.
+        d_fill = _chain(d, (clamp_decrease, interpolate_gap, carry_last, from_next, from_prev), lambda out: out)
+        return F.struct(s4.alias("s"), d_fill.alias("d"))
 
-    Order: revive false deaths; fill a status gap between live rows with 'Live', between a
-    live and a dead row with 'Dead'; back-fill 'Standing dead'; carry genus, species and
-    area forward; clamp diameter decreases; interpolate single diameter gaps; carry the
-    last diameter; transition flags; diameter from the next row on ingrowth, from the
-    previous row on growth; removal, standing-dead and zombie flags with the date fill;
-    days since the previous event.
-    """
-    return (
-        stage(revive_false_deaths(null_is_live), carry_forward),
-        stage(fill_status_gap(null_is_live, lambda n: is_live(n, null_is_live), "Live"), clamp_decrease),
-        stage(fill_status_gap(null_is_live, is_dead, "Dead"), interpolate_gap),
-        stage(backfill_standing_dead, carry_last),
-        stage(transition_flags(null_is_live), fill_ingrowth_diameter),
-        stage(fill_growth_diameter, state_flags(null_is_live)),
-        visit_duration,
-    )
-
-
-def apply_rules(arr: Column, rules: tuple[Rule, ...]) -> Column:
-    """Apply ``rules`` in order, each to the whole array as the previous one left it."""
-    if not rules:
-        return arr
-    head, rest = rules[0], rules[1:]
-    return let(each(arr, head), lambda out: apply_rules(out, rest))
+    return _chain(s, status_rules(null_is_live), diameters)
 
 
-def repair_fixed(arr: Column, passes: int, null_is_live: bool = False) -> Column:
-    """The history after exactly ``passes`` repair passes, changed or not."""
+def repair_fixed(s: Column, d: Column, passes: int, null_is_live: bool = False) -> Column:
+    """``struct(s, d)`` after exactly ``passes`` passes, changed or not."""
     if passes < 0:
         raise ValueError("passes must be >= 0")
+    start = F.struct(s.alias("s"), d.alias("d"))
     if passes == 0:
-        return arr
-    rules = repair_rules(null_is_live)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(passes)), arr, lambda acc, _: apply_rules(acc, rules))
+        return start
+    return F.aggregate(F.sequence(F.lit(1), F.lit(passes)), start,
+                       lambda acc, _: repair_pass(acc["s"], acc["d"], null_is_live))
 
 
-def repair_until_stable(arr: Column, null_is_live: bool = False, passes_per_event: int = 4) -> Column:
-    """Repeat the repair pass until it changes nothing; returns ``struct(arr, done)``.
+def repair_until_stable(s: Column, d: Column, null_is_live: bool = False, passes_per_event: int = 4) -> Column:
+    """Repeat the pass until it changes nothing; returns ``struct(s, d, done)``.
 
-    At most ``passes_per_event * events + 1`` passes run; ``done`` is false when the last
-    of them still changed something, which callers turn into a failure.
+    At most ``passes_per_event * events + 1`` passes run; ``done`` is false when the last of
+    them still changed something, which callers turn into a failure.
     """
-    rules = repair_rules(null_is_live)
-    zero = F.struct(arr.alias("arr"), F.lit(False).alias("done"))
-    limit = F.lit(passes_per_event) * F.size(arr) + F.lit(1)
+    start = F.struct(s.alias("s"), d.alias("d"), F.lit(False).alias("done"))
+    limit = F.lit(passes_per_event) * F.size(s) + F.lit(1)
 
     def step(acc: Column, _: Column) -> Column:
-        advanced = let(apply_rules(acc["arr"], rules),
-                       lambda new: F.struct(new.alias("arr"), new.eqNullSafe(acc["arr"]).alias("done")))
+        advanced = let(repair_pass(acc["s"], acc["d"], null_is_live), lambda new: F.struct(
+            new["s"].alias("s"), new["d"].alias("d"),
+            (new["s"].eqNullSafe(acc["s"]) & new["d"].eqNullSafe(acc["d"])).alias("done")))
         return F.when(acc["done"], acc).otherwise(advanced)
 
-    return F.aggregate(F.sequence(F.lit(1), limit), zero, step)
+    return F.aggregate(F.sequence(F.lit(1), limit), start, step)
+
+
+def carry_forward(values: Column, passes: int | None) -> Column:
+    """Missing values take the nearest earlier value, looking back at most ``passes`` events.
+
+    This is what ``passes`` applications of "a missing value takes the previous one" give;
+    ``None`` looks back without limit (the fixpoint).
+    """
+    def nearest(x: Column, i: Column) -> Column:
+        start = F.lit(1) if passes is None else F.greatest(F.lit(1), i + 1 - passes)
+        window = F.slice(values, start, i + 2 - start)
+        return F.coalesce(x, F.try_element_at(F.filter(window, lambda v: v.isNotNull()), F.lit(-1)))
+    return F.transform(values, nearest)
+
+
+def filled_dates(hist: Column) -> Column:
+    """Each event's date, or the plot-event median date where it is missing."""
+    return F.transform(hist, lambda h: F.coalesce(h["date"], h["med_date"]))
+
+
+def days_since_previous(dates: Column) -> Column:
+    """Signed fractional days since the previous event's date; NULL on the first event."""
+    return F.transform(dates, lambda x, i: interval_days(F.get(dates, i - 1), x))
+
+
+def explode_repaired(df: DataFrame, keys: list[str], repaired: Column, passes: int | None,
+                     null_is_live: bool = False, hist: str = "hist") -> DataFrame:
+    """One row per tree and event from the histories and their repaired arrays.
+
+    ``repaired`` is a ``struct(s, d)`` column over ``df``'s history column.  Adds the carried
+    genus, species and area, the six flags of the final statuses, the filled date and the
+    days since the previous event.  The arrays are computed once per tree; after
+    ``posexplode`` every field is a plain array lookup at the event's position.
+    """
+    h = F.col(hist)
+    arrays = df.select(*keys, h.alias("_hist"), repaired.alias("_r"))
+    arrays = arrays.select(
+        *keys, "_hist", F.col("_r.s").alias("_s"), F.col("_r.d").alias("_d"),
+        *[carry_forward(field(F.col("_hist"), name), passes).alias(f"_{name}") for name in CARRIED],
+        filled_dates(F.col("_hist")).alias("_dates"))
+    rows = arrays.select(*keys, "_s", "_d", "_dates", *[f"_{name}" for name in CARRIED],
+                         F.posexplode("_hist").alias("_i", "_e"))
+    i, st, dates = F.col("_i"), F.col("_s"), F.col("_dates")
+    return rows.select(
+        *keys, F.col("_e.eventID").alias("eventID"),
+        F.get(dates, i).alias("date"),
+        F.get(st, i).alias("plantStatus"),
+        F.get("_d", i).alias("stemDiameter"),
+        *[F.get(f"_{name}", i).alias(name) for name in CARRIED],
+        turnover(st, i, null_is_live).alias("turnover_flag"),
+        growth(st, i, null_is_live).alias("growth_status"),
+        ingrowth(st, i, null_is_live).alias("ingrowth_status"),
+        removal(st, i, null_is_live).alias("removal_flag"),
+        (F.get(st, i) == STANDING_DEAD).alias("standing_dead_flag"),
+        zombie(st, i, null_is_live).alias("zombie_flag"),
+        interval_days(F.get(dates, i - 1), F.get(dates, i)).alias("duration"))

@@ -34,14 +34,14 @@ from ..operators.aggregates import asc_nulls_last, desc_nulls_last, first_by, me
 from ..operators.joins import bounded_broadcast
 from ..operators.panel import (
     FLAGS,
-    SMOOTHING,
-    apply_rules,
-    each,
-    fill_date,
+    days_since_previous,
+    explode_repaired,
+    field,
+    filled_dates,
     let,
     repair_fixed,
     repair_until_stable,
-    visit_duration,
+    smooth_diameters,
 )
 
 TREE = ["siteID", "plotID", "individualID"]
@@ -54,6 +54,9 @@ MIN_HEIGHT = 130.0
 GRID_EVENTS = tuple(f"vst_{y}" for y in range(2015, 2025))
 # Upper bound on coefficient rows for broadcasting: sites x taxa, independent of census size.
 MAX_COEFFICIENT_ROWS = 1_000_000
+# Upper bound on plots (one row each, with its event list) for broadcasting to the tree histories;
+# beyond it the histories are joined to their plot's events by a shuffle on the plot.
+MAX_BROADCAST_PLOTS = 200_000
 
 PANEL_COLUMNS = [
     "siteID", "plotID", "individualID", "eventID", "date", "plantStatus", "stemDiameter", "GENUS", "SPECIES",
@@ -154,8 +157,6 @@ def _element(src: Column, med_date: Column, event: Column, fields: Sequence[str]
               as_timestamp(get("date", "date")).alias("date"),
               med_date.cast("timestamp_ntz").alias("med_date"),
               src.isNotNull().alias("observed")]
-    parts += [F.lit(None).cast("boolean").alias(f) for f in FLAGS]
-    parts.append(F.lit(None).cast("double").alias("duration"))
     return F.struct(*parts)
 
 
@@ -182,10 +183,11 @@ def densify(histories: DataFrame, events: DataFrame) -> DataFrame:
 
     Unobserved events get NULL measures and ``observed = false``; each element carries
     the plot-event median date in ``med_date``.  The join is per plot (one row per tree
-    against one row per plot).
+    against one row per plot); the plot side is broadcast when its row count is within
+    ``MAX_BROADCAST_PLOTS``, so the histories keep their partitioning by tree.
     """
     fields = histories.schema["obs"].dataType.elementType.names
-    joined = histories.join(events, on=PLOT, how="inner")
+    joined = histories.join(bounded_broadcast(events, MAX_BROADCAST_PLOTS), on=PLOT, how="inner")
 
     def dense(obs_map: Column) -> Column:
         return F.transform("events", lambda e: _element(
@@ -197,7 +199,10 @@ def densify(histories: DataFrame, events: DataFrame) -> DataFrame:
 
 def smooth_observed(histories: DataFrame) -> DataFrame:
     """One pass of diameter smoothing over each tree's observed events (before densifying)."""
-    return histories.withColumn("obs", apply_rules(F.col("obs"), SMOOTHING))
+    obs = F.col("obs")
+    smoothed = let(smooth_diameters(field(obs, "stemDiameter")),
+                   lambda d: F.transform(obs, lambda o, i: o.withField("stemDiameter", F.get(d, i))))
+    return histories.withColumn("obs", smoothed)
 
 
 def explode_history(df: DataFrame, col: str = "hist") -> DataFrame:
@@ -253,17 +258,19 @@ def zombie_audit(measurements: DataFrame, min_height: float = MIN_HEIGHT) -> Dat
 def visit_durations(census: DataFrame, min_height: float = MIN_HEIGHT) -> DataFrame:
     """Dense census grid with dates filled from the plot-event median and days since the last event."""
     hist = dense_histories(census, min_height)
-    filled = hist.withColumn("hist", apply_rules(F.col("hist"), (fill_date, visit_duration)))
-    return explode_history(filled).select(*TREE_EVENT, "date", "duration")
+    timed = let(filled_dates(F.col("hist")), lambda dates: let(days_since_previous(dates), lambda durations: F.transform(
+        F.col("hist"), lambda h, i: F.struct(h["eventID"].alias("eventID"), F.get(dates, i).alias("date"),
+                                             F.get(durations, i).alias("duration")))))
+    return explode_history(hist.select(*TREE, timed.alias("hist"))).select(*TREE_EVENT, "date", "duration")
 
 
 # Panel -------------------------------------------------------------------------------
 
 def _converged(result: Column) -> Column:
-    """The repaired array, or a failure naming the tree when repair did not settle."""
+    """The repaired arrays, or a failure naming the tree when repair did not settle."""
     failure = F.raise_error(F.concat(F.lit("tree panel repair did not converge for tree "),
                                      F.coalesce(F.col("individualID"), F.lit("NULL"))))
-    return let(result, lambda r: F.when(r["done"], r["arr"]).otherwise(failure))
+    return let(result, lambda r: F.when(r["done"], r).otherwise(failure))
 
 
 def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int | None = None,
@@ -273,11 +280,12 @@ def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int |
     ``passes=None`` repeats the repair until a pass changes nothing and fails for a tree
     still changing after 4 passes per event; ``passes=k`` applies exactly k passes.
     """
-    hist = dense_histories(census, min_height)
-    arr = F.col("hist")
-    repaired = (_converged(repair_until_stable(arr, null_is_live)) if passes is None
-                else repair_fixed(arr, passes, null_is_live))
-    return explode_history(hist.select(*TREE, repaired.alias("hist"))).select(*PANEL_COLUMNS)
+    hist = F.col("hist")
+    status, diameter = field(hist, "plantStatus"), field(hist, "stemDiameter")
+    repaired = (_converged(repair_until_stable(status, diameter, null_is_live)) if passes is None
+                else repair_fixed(status, diameter, passes, null_is_live))
+    dense = dense_histories(census, min_height)
+    return explode_repaired(dense, TREE, repaired, passes, null_is_live).select(*PANEL_COLUMNS)
 
 
 def coefficients(allometry: DataFrame) -> DataFrame:
