@@ -61,7 +61,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Text is kept exactly: a status such as 'Removed ' with a trailing space is not 'Removed'.
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         present = set(raw.columns)
         return raw.select(*[
             (_csv_column(f.name, f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)

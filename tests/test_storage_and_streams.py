@@ -75,3 +75,21 @@ def test_litter_stream_resumes_and_matches_batch(spark, scratch):
         start_litter_rates(spark, source, traps, partials, checkpoint, max_files_per_trigger=2).awaitTermination()
     expected = litter_trap_rates(read_source(spark, root, "litter_mass"), traps)
     assert rows(current_rates(spark, partials).toPandas()) == rows(expected.toPandas())
+
+
+def test_csv_files_read_back_with_fixed_schema(spark, scratch):
+    root = table_folder("odd")
+    for name in ("tree_measurements", "litter_mass", "soil_samples"):
+        raw = read_source(spark, root, name)
+        folder = os.path.join(scratch, name)
+        # CSV as field data arrives: ISO times with a UTC marker, text identifiers, empty cells for NULL
+        out = raw
+        for f in raw.schema.fields:
+            if f.dataType.typeName() == "timestamp_ntz":
+                out = out.withColumn(f.name, F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+        (out.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(folder))
+        from sylvan.sources.tables import read_table
+        back = read_table(spark, folder, name, fmt="csv")
+        assert back.schema == raw.schema
+        assert rows(back.toPandas()) == rows(raw.toPandas())
