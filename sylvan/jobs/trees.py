@@ -150,6 +150,11 @@ turnover_carbon = _flux("turnover")
 removal_carbon = _flux("removal")
 
 
+def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
+    """Live tree carbon per plot, event and genus."""
+    return trees.live_carbon_by_genus(stored_panel(spark, root))
+
+
 def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree turnover detail."""
     return trees.turnover_detail(stored_panel(spark, root))

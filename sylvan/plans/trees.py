@@ -373,6 +373,19 @@ def carbon_flux(panel: DataFrame, metric: str, null_is_live: bool = False) -> Da
         (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(term), F.lit(0.0))).alias("kgCm2"))
 
 
+def live_carbon_by_genus(panel: DataFrame) -> DataFrame:
+    """Live tree carbon (kg C per m2) and live tree count per plot, event and genus.
+
+    The same rows and terms as the live stock, split by the panel's carried genus; a NULL
+    genus is its own group.  The genus parts of a plot and event add up to its live stock.
+    """
+    qualify, term = _metrics(False)["live"]
+    rows = panel.where(_not_zombie() & F.coalesce(qualify, F.lit(False)))
+    return rows.groupBy(*PLOT_EVENT, "GENUS").agg(
+        (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(term), F.lit(0.0))).alias("kgCm2"),
+        F.count(F.lit(1)).alias("n_trees"))
+
+
 def plot_event_fluxes(panel: DataFrame, null_is_live: bool = False) -> DataFrame:
     """All stocks and fluxes per plot and event in one aggregation, plus the removed stock.
 

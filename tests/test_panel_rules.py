@@ -163,3 +163,14 @@ def test_matches_python_model_on_random_histories(spark):
         for j, i in enumerate(observed):
             st[i], d[i] = full[i][0], smoothed[j]
         assert list(zip(*model_repair(st, d))) == got[tree], tree
+
+
+def test_genus_parts_add_up_to_live_stock(spark):
+    c = census(spark, {"t1": [("Live", 10.0), ("Live", 12.0)], "t2": [("Live", 20.0), ("Dead", 20.0)]})
+    allometry = spark.createDataFrame([("SITE", "Genus", "species", 0.1, 2.0)],
+                                      "siteID string, GENUS string, SPECIES string, a double, b double")
+    panel = trees.tree_panel(c, allometry)
+    by_genus = {r.eventID: r.kgCm2 for r in trees.live_carbon_by_genus(panel).collect()}
+    live = {r.eventID: r.kgCm2 for r in trees.carbon_flux(panel, "live").collect()}
+    assert by_genus.keys() == live.keys()
+    assert all(abs(by_genus[k] - live[k]) < 1e-12 for k in live)
