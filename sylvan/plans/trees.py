@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (
     CARBON_FRACTION,
+    DEAD_STATUSES,
     as_timestamp,
     is_dead,
     is_live,
@@ -124,8 +125,13 @@ def plot_event_median_date(census: DataFrame) -> DataFrame:
 # Selection ---------------------------------------------------------------------------
 
 def eligible_stems(df: DataFrame, min_height: float = MIN_HEIGHT) -> DataFrame:
-    """Rows measured at ``min_height`` cm or above, plus every dead-status row."""
-    return df.where((F.col("measurementHeight") >= F.lit(float(min_height))) | is_dead("plantStatus"))
+    """Rows measured at ``min_height`` cm or above, plus every dead-status row.
+
+    Written as a plain disjunction (a NULL test drops the row just as false does), so the
+    Parquet scan receives it as a pushed filter and can skip row groups.
+    """
+    return df.where((F.col("measurementHeight") >= F.lit(float(min_height)))
+                    | F.col("plantStatus").isin(*DEAD_STATUSES))
 
 
 def best_measurement(df: DataFrame, keys: Sequence[str] = tuple(TREE_EVENT), min_height: float = MIN_HEIGHT) -> DataFrame:

@@ -31,3 +31,18 @@ def test_interval_expansion_has_no_range_join(spark):
 def test_scan_reads_only_needed_columns(spark):
     text = plan(trees.status_classes(spark, table_folder("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,plantStatus:string>" in text
+
+
+def test_site_slice_prunes_partitions(spark, scratch):
+    from sylvan.sources.tables import ingest_table, load_sites, table_path
+    path = ingest_table(spark, table_path(table_folder("sf0.001"), "tree_measurements"), "tree_measurements",
+                        scratch)
+    df = load_sites(spark, path, "tree_measurements", ["KOVA"])
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(siteID" in text and "KOVA" in text.split("PartitionFilters")[1]
+    assert {r.siteID for r in df.select("siteID").distinct().collect()} == {"KOVA"}
+
+
+def test_filters_reach_the_scan(spark):
+    text = plan(trees.eligible_stems(spark, table_folder("sf0.001")))
+    assert "PushedFilters: [Or(GreaterThanOrEqual(measurementHeight,130.0)" in text
