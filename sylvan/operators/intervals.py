@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from ..functions.columns import add_days, interval_days
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a small table evenly over many tasks before an explode multiplies its rows.
+
+    Adaptive execution sizes a stage by its input, so a few thousand intervals or traps
+    would otherwise be exploded into millions of day rows by one or two tasks.  An
+    explicit partition count (the session's shuffle partitions by default) is kept as is.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n)
+
+
 def spine_bounds(df: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
     """Per key: origin ``t0`` (earliest non-NULL ``start``) and last day number ``K``.
 
@@ -28,7 +39,7 @@ def spine_bounds(df: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
 
 def date_spine(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and day number ``k = 0..K`` with ``day = t0 + k days``."""
-    return (bounds.select(*keys, "t0", F.explode(F.sequence(F.lit(0), F.col("last_k"))).alias("k"))
+    return (spread(bounds).select(*keys, "t0", F.explode(F.sequence(F.lit(0), F.col("last_k"))).alias("k"))
             .select(*keys, F.col("k").cast("int").alias("k"), add_days("t0", "k").alias("day")))
 
 
@@ -55,6 +66,6 @@ def expand_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str
     with_range = (intervals.join(b, on=list(keys), how="inner")
                   .withColumn("_lo", lo).withColumn("_hi", hi)
                   .where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))))
-    return (with_range.withColumn("k", F.explode(F.sequence("_lo", "_hi")))
+    return (spread(with_range).withColumn("k", F.explode(F.sequence("_lo", "_hi")))
             .withColumn("day", add_days("t0", "k"))
             .drop("_lo", "_hi", "t0", "last_k"))
