@@ -17,9 +17,10 @@ def store_result(spark: SparkSession, df: DataFrame, job: str, root: str, name:
     """Write a job result partitioned by site to the shared folder and read it back.
 
     Reading the written table cuts the lineage: later reports start from stored files,
-    and a lost executor does not recompute the upstream job.
+    and a lost executor does not recompute the upstream job.  Each job has its own folder
+    below the shared one, so jobs running at the same time never write the same table.
     """
     path = f"{job_folder(spark, job, root)}/{name}"
-    write_by_site(df, path)
+    write_by_site(df, path, only_present_sites=False)
     stored = spark.read.parquet(path)
     return stored.select(*df.columns)

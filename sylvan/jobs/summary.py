@@ -11,7 +11,7 @@ from .trees import stored_panel
 
 def site_carbon_summary(spark: SparkSession, root: str) -> DataFrame:
     """Yearly tree, litter, root and soil carbon per site."""
-    report = trees.tree_carbon_report(stored_panel(spark, root))
+    report = trees.tree_carbon_report(stored_panel(spark, root, "site_carbon_summary"))
     mass, traps = tables(spark, root, "litter_mass", "litter_traps")
     annual = litter.annual_litterfall(litter.litterfall_daily(litter.litter_trap_rates(mass, traps)))
     masses, cores = tables(spark, root, "root_masses", "root_cores")

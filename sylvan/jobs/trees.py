@@ -14,19 +14,19 @@ def _census(spark: SparkSession, root: str) -> DataFrame:
     return trees.tree_census(*tables(spark, root, *CENSUS_TABLES))
 
 
-def stored_census(spark: SparkSession, root: str) -> DataFrame:
+def stored_census(spark: SparkSession, root: str, job: str) -> DataFrame:
     """The census joined once, written per site to the shared folder and read back.
 
     The panel reads it three times (selection, plot events, median dates); reading the
     stored table replaces three evaluations of the joins, and cuts the lineage so that a
     lost executor does not redo them.
     """
-    return store_result(spark, _census(spark, root), "tree_panel", root, "census")
+    return store_result(spark, _census(spark, root), job, root, "census")
 
 
-def _panel(spark: SparkSession, root: str, **kw) -> DataFrame:
+def _panel(spark: SparkSession, root: str, job: str, **kw) -> DataFrame:
     (allometry,) = tables(spark, root, "allometry")
-    return trees.tree_panel(stored_census(spark, root), allometry, **kw)
+    return trees.tree_panel(stored_census(spark, root, job), allometry, **kw)
 
 
 def tree_census(spark: SparkSession, root: str) -> DataFrame:
@@ -116,28 +116,29 @@ def panel_single_pass(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense, repaired, flagged panel with biomass, stored per site for the carbon reports."""
-    return stored_panel(spark, root)
+    return stored_panel(spark, root, "tree_panel")
 
 
 def tree_panel_fixed_passes(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The panel after exactly ``k`` repair passes."""
-    return _panel(spark, root, passes=k)
+    return _panel(spark, root, "tree_panel_fixed_passes", passes=k)
 
 
 def tree_panel_reference_live(spark: SparkSession, root: str) -> DataFrame:
     """The panel with a missing status counted as live."""
-    return _panel(spark, root, null_is_live=True)
+    return _panel(spark, root, "tree_panel_reference_live", null_is_live=True)
 
 
 def tree_counts_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Tree counts per plot and event."""
-    return trees.tree_counts_per_event(stored_panel(spark, root))
+    return trees.tree_counts_per_event(stored_panel(spark, root, "tree_counts_per_event"))
 
 
 def _flux(metric: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return trees.carbon_flux(stored_panel(spark, root), metric)
-    job.__name__ = f"{metric}_carbon"
+        return trees.carbon_flux(stored_panel(spark, root, name), metric)
+    name = "live_tree_carbon" if metric == "live" else f"{metric}_carbon"
+    job.__name__ = name
     job.__doc__ = f"{metric.replace('_', ' ').capitalize()} carbon per plot and event (kg C/m2)."
     return job
 
@@ -152,40 +153,40 @@ removal_carbon = _flux("removal")
 
 def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
     """Live tree carbon per plot, event and genus."""
-    return trees.live_carbon_by_genus(stored_panel(spark, root))
+    return trees.live_carbon_by_genus(stored_panel(spark, root, "live_tree_carbon_by_genus"))
 
 
 def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree turnover detail."""
-    return trees.turnover_detail(stored_panel(spark, root))
+    return trees.turnover_detail(stored_panel(spark, root, "turnover_detail"))
 
 
 def growth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree growth detail."""
-    return trees.growth_detail(stored_panel(spark, root))
+    return trees.growth_detail(stored_panel(spark, root, "growth_detail"))
 
 
 def ingrowth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree ingrowth detail."""
-    return trees.ingrowth_detail(stored_panel(spark, root))
+    return trees.ingrowth_detail(stored_panel(spark, root, "ingrowth_detail"))
 
 
 def removal_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree removal detail."""
-    return trees.removal_detail(stored_panel(spark, root))
+    return trees.removal_detail(stored_panel(spark, root, "removal_detail"))
 
 
-def stored_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Compute the panel once, write it per site to the shared folder and read it back."""
-    return store_result(spark, _panel(spark, root), "tree_panel", root, "panel")
+def stored_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Compute the panel once for ``job``, write it per site to its folder and read it back."""
+    return store_result(spark, _panel(spark, root, job), job, root, "panel")
 
 
 def tree_carbon_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per-plot carbon balance check."""
-    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root)))
+    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root, "tree_carbon_balance")))
 
 
 def tree_carbon_report(spark: SparkSession, root: str) -> DataFrame:
     """The tree job: stored panel, then per-plot and per-event stocks and fluxes, stored too."""
-    report = trees.tree_carbon_report(stored_panel(spark, root))
+    report = trees.tree_carbon_report(stored_panel(spark, root, "tree_carbon_report"))
     return store_result(spark, report, "tree_carbon_report", root, "report")

@@ -77,18 +77,19 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), name)
 
 
-def write_by_site(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by ``siteID`` with dynamic partition overwrite.
-
-    Only the sites present in ``df`` are replaced; other sites' folders stay.  The
-    commit moves whole site folders at the end of the job, so a job stopped part-way
-    leaves the previous state and a rerun completes it.  Rows are sorted by site
-    within each task so that a task writes one file per site it holds, and no site
-    is funnelled through a single task.
+def write_by_site(df: DataFrame, path: str, only_present_sites: bool = True) -> None:
+    """Write ``df`` to ``path`` partitioned by ``siteID``.
+
+    With ``only_present_sites`` (ingest), the sites present in ``df`` replace their own
+    folders and other sites' folders stay.  Without it (derived results), the whole table
+    is replaced, so a site that no longer has rows does not keep stale ones.  The commit
+    moves whole site folders at the end of the job, so a job stopped part-way leaves the
+    previous state of those sites.  Rows are sorted by site within each task so that a task
+    writes one file per site it holds, and no site is funnelled through a single task.
     """
     (df.sortWithinPartitions("siteID")
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "dynamic" if only_present_sites else "static")
        .partitionBy("siteID")
        .parquet(path))
 
