@@ -174,3 +174,23 @@ def test_genus_parts_add_up_to_live_stock(spark):
     live = {r.eventID: r.kgCm2 for r in trees.carbon_flux(panel, "live").collect()}
     assert by_genus.keys() == live.keys()
     assert all(abs(by_genus[k] - live[k]) < 1e-12 for k in live)
+
+
+def test_panel_ignores_row_order_and_other_plots(spark):
+    from pyspark.sql import functions as F
+
+    from sylvan.sources.tables import read_source
+
+    from .compare import rows
+    from .conftest import table_folder
+
+    root = table_folder("odd")
+    census = trees.tree_census(*[read_source(spark, root, t)
+                                 for t in ("tree_measurements", "tree_tags", "plot_years", "diameter_fixes")])
+    whole = trees.repaired_panel(census)
+    shuffled = trees.repaired_panel(census.orderBy(F.rand(3)).repartition(7))
+    assert rows(whole.toPandas()) == rows(shuffled.toPandas())
+    plots = [r.plotID for r in census.select("plotID").distinct().orderBy("plotID").limit(2).collect()]
+    together = whole.where(F.col("plotID").isin(plots))
+    alone = [trees.repaired_panel(census.where(F.col("plotID") == p)) for p in plots]
+    assert rows(together.toPandas()) == rows(alone[0].unionByName(alone[1]).toPandas())
