@@ -116,7 +116,7 @@ def panel_single_pass(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense, repaired, flagged panel with biomass, stored per site for the carbon reports."""
-    return stored_panel(spark, root, "tree_panel")
+    return stored_panel(spark, root, "tree_panel").select(*trees.PANEL_COLUMNS, "biomass")
 
 
 def tree_panel_fixed_passes(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -178,7 +178,7 @@ def removal_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Compute the panel once for ``job``, write it per site to its folder and read it back."""
-    return store_result(spark, _panel(spark, root, job), job, root, "panel")
+    return store_result(spark, trees.panel_for_reports(_panel(spark, root, job)), job, root, "panel")
 
 
 def tree_carbon_balance(spark: SparkSession, root: str) -> DataFrame:

@@ -343,14 +343,31 @@ def tree_panel(census: DataFrame, allometry: DataFrame, null_is_live: bool = Fal
 
 # Reports -----------------------------------------------------------------------------
 
+PREVIOUS = ("prev_biomass", "prev_area", "last_date")
+
+
 def with_previous(panel: DataFrame) -> DataFrame:
-    """Add the previous event's biomass, area and date per tree, over the whole panel."""
+    """Add the previous event's biomass, area and date per tree, over the whole panel.
+
+    A panel that already carries them (see ``panel_for_reports``) is returned as it is.
+    """
+    if all(c in panel.columns for c in PREVIOUS):
+        return panel
     w = Window.partitionBy(*TREE).orderBy("eventID")
     return (panel.withColumn("prev_biomass", F.lag("biomass").over(w))
                  .withColumn("prev_area", F.lag("totalSampledAreaTrees").over(w))
                  .withColumn("last_date", F.lag("date").over(w)))
 
 
+def panel_for_reports(panel: DataFrame) -> DataFrame:
+    """The panel with the previous event's biomass, area and date, ready to be stored.
+
+    Right after the repair the panel is still partitioned by tree, so this window needs no
+    shuffle; reports over the stored panel then need none either.
+    """
+    return with_previous(panel)
+
+
 def _metrics(null_is_live: bool) -> dict[str, tuple[Column, Column]]:
     """Per flux: (qualifying rows, biomass-per-area term)."""
     b, a, pb, pa = F.col("biomass"), F.col("totalSampledAreaTrees"), F.col("prev_biomass"), F.col("prev_area")
