@@ -19,7 +19,10 @@ CENSUS_SCHEMA = ("row_id long, tag_row_id long, siteID string, plotID string, in
 
 def census(spark, histories: dict[str, list[tuple[str | None, float | None]]], events: int | None = None,
            area: float = 400.0):
-    """Census rows for trees of one plot; ``(status, diameter)`` per event, ``None`` pairs are gaps."""
+    """Census rows for trees of one plot; ``(status, diameter)`` per event, ``None`` pairs are gaps.
+
+    The site, plot, trees and taxon are made up for the tests.
+    """
     rows = []
     n = events or max(len(h) for h in histories.values())
     for tree, hist in histories.items():
