@@ -97,8 +97,12 @@ def model_pass(st: list, d: list) -> tuple[list, list, list, list]:
     def rewrite(values, f):
         return [f(i, values) for i in range(n)]
 
-    prev = lambda v, i: v[i - 1] if i > 0 else None
-    nxt = lambda v, i: v[i + 1] if i < n - 1 else None
+    def prev(v, i):
+        return v[i - 1] if i > 0 else None
+
+    def nxt(v, i):
+        return v[i + 1] if i < n - 1 else None
+
     st = rewrite(st, lambda i, v: "Live" if i < n - 1 and dead(v[i]) and live(nxt(v, i)) else v[i])
     st = rewrite(st, lambda i, v: "Live" if v[i] is None and prev(v, i) is not None and nxt(v, i) is not None
                  and live(prev(v, i)) and live(nxt(v, i)) else v[i])
