@@ -18,3 +18,9 @@ def soil_carbon(spark: SparkSession, root: str) -> DataFrame:
     """The soil job: pit carbon stocks, written per site and read back."""
     samples, bulk = tables(spark, root, "soil_samples", "soil_bulk")
     return store_result(spark, soil.soil_carbon(samples, bulk), "soil_carbon", root, "pits")
+
+
+def soil_carbon_by_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Pit carbon stocks within 0-30 cm and 30-100 cm."""
+    samples, bulk = tables(spark, root, "soil_samples", "soil_bulk")
+    return soil.soil_carbon_by_depth(samples, bulk)

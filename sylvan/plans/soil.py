@@ -14,6 +14,8 @@ from ..operators.aggregates import strict_sum
 
 REGULAR = "Regular"
 PIT_KEYS = ["siteID", "pitID"]
+# Default depth bands (cm from the surface) for fixed-depth stocks.
+DEPTH_BANDS = ((0.0, 30.0), (30.0, 100.0))
 
 
 def soil_horizons(samples: DataFrame, bulk: DataFrame) -> DataFrame:
@@ -51,3 +53,30 @@ def soil_carbon(samples: DataFrame, bulk: DataFrame) -> DataFrame:
     return (dates.join(totals, on=PIT_KEYS, how="left")
             .select(*PIT_KEYS, "collectDate",
                     F.when(F.col("_has").isNull(), F.lit(0.0)).otherwise(F.col("soilC_gC_m2")).alias("soilC_gC_m2")))
+
+
+def soil_carbon_by_depth(samples: DataFrame, bulk: DataFrame,
+                         bands: tuple[tuple[float, float], ...] = DEPTH_BANDS) -> DataFrame:
+    """Carbon stock per pit (kg/m2) within fixed depth bands.
+
+    Each matched horizon adds its carbon in proportion to the part of its depth range that
+    lies inside the band.  A horizon that starts below the band adds nothing; one with an
+    unknown bottom depth, or unknown carbon, that reaches into the band makes the band's
+    stock NULL.  Every pit of the chemistry samples gets every band, 0 without horizons.
+    """
+    band_rows = F.explode(F.array(*[F.struct(F.lit(float(a)).alias("top_cm"), F.lit(float(b)).alias("bottom_cm"))
+                                    for a, b in bands])).alias("band")
+    pits = samples.select(*PIT_KEYS).distinct().select(*PIT_KEYS, band_rows).select(*PIT_KEYS, "band.*")
+    top, bottom = F.col("biogeoTopDepth"), F.col("biogeoBottomDepth")
+    lo, hi = F.col("top_cm"), F.col("bottom_cm")
+    overlap = F.when(bottom.isNull(), F.lit(None)).otherwise(
+        F.greatest(F.lit(0.0), F.least(bottom, hi) - F.greatest(top, lo)))
+    share = (F.when((top >= hi) | (overlap == 0), F.lit(0.0))
+             .otherwise(F.col("horizon_C_kg_per_m2") * overlap / (bottom - top)))
+    horizons = soil_horizons(samples, bulk).select(*PIT_KEYS, "biogeoTopDepth", "biogeoBottomDepth",
+                                                    "horizon_C_kg_per_m2")
+    parts = pits.join(horizons, on=PIT_KEYS, how="left").withColumn(
+        "_share", F.when(F.col("horizon_C_kg_per_m2").isNull() & top.isNull(), F.lit(0.0)).otherwise(share))
+    total = F.when(F.count(F.lit(1)) == F.count("_share"), F.coalesce(F.sum("_share"), F.lit(0.0)))
+    return (parts.groupBy(*PIT_KEYS, "top_cm", "bottom_cm").agg(total.alias("soilC_kg_m2"))
+            .select(*PIT_KEYS, "top_cm", "bottom_cm", "soilC_kg_m2"))
