@@ -171,6 +171,11 @@ def ingrowth_detail(spark: SparkSession, root: str) -> DataFrame:
     return trees.ingrowth_detail(stored_panel(spark, root, "ingrowth_detail"))
 
 
+def tree_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per-tree diameter growth in cm per year between successive live events."""
+    return trees.tree_growth_rates(stored_panel(spark, root, "tree_growth_rates"))
+
+
 def removal_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree removal detail."""
     return trees.removal_detail(stored_panel(spark, root, "removal_detail"))

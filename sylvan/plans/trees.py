@@ -343,7 +343,8 @@ def tree_panel(census: DataFrame, allometry: DataFrame, null_is_live: bool = Fal
 
 # Reports -----------------------------------------------------------------------------
 
-PREVIOUS = ("prev_biomass", "prev_area", "last_date")
+PREVIOUS = ("prev_biomass", "prev_area", "last_date", "prev_diameter")
+DAYS_PER_YEAR = 365.25
 
 
 def with_previous(panel: DataFrame) -> DataFrame:
@@ -356,7 +357,8 @@ def with_previous(panel: DataFrame) -> DataFrame:
     w = Window.partitionBy(*TREE).orderBy("eventID")
     return (panel.withColumn("prev_biomass", F.lag("biomass").over(w))
                  .withColumn("prev_area", F.lag("totalSampledAreaTrees").over(w))
-                 .withColumn("last_date", F.lag("date").over(w)))
+                 .withColumn("last_date", F.lag("date").over(w))
+                 .withColumn("prev_diameter", F.lag("stemDiameter").over(w)))
 
 
 def panel_for_reports(panel: DataFrame) -> DataFrame:
@@ -481,6 +483,19 @@ def ingrowth_detail(panel: DataFrame) -> DataFrame:
         (F.lit(CARBON_FRACTION) * safe_div(rate, "totalSampledAreaTrees")).alias("ingrowth_biomass_rate_kgCm2d")])
 
 
+def tree_growth_rates(panel: DataFrame) -> DataFrame:
+    """Diameter growth of trees live at two successive events, in cm per year.
+
+    One row per non-zombie growth row of the panel: previous and current diameter, the
+    increment, the days between the two visits and ``increment / days * 365.25``; NULL
+    where the days are 0 or unknown.
+    """
+    inc = F.col("stemDiameter") - F.col("prev_diameter")
+    return _detail(panel, "growth_status", [
+        F.col("prev_diameter"), "stemDiameter", inc.alias("diameter_increment"),
+        (safe_div(inc, "duration") * F.lit(DAYS_PER_YEAR)).alias("cm_per_year")])
+
+
 def removal_detail(panel: DataFrame) -> DataFrame:
     """Removed trees: previous biomass per day since the previous event, with the previous area."""
     return _detail(panel, "removal_flag", [
