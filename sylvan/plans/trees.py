@@ -280,15 +280,16 @@ def _converged(result: Column) -> Column:
 
 
 def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int | None = None,
-                   min_height: float = MIN_HEIGHT) -> DataFrame:
+                   min_height: float = MIN_HEIGHT, passes_per_event: int = 4) -> DataFrame:
     """Dense, repaired, flagged panel without biomass.
 
     ``passes=None`` repeats the repair until a pass changes nothing and fails for a tree
-    still changing after 4 passes per event; ``passes=k`` applies exactly k passes.
+    still changing after ``passes_per_event`` passes per event; ``passes=k`` applies
+    exactly k passes.
     """
     hist = F.col("hist")
     status, diameter = field(hist, "plantStatus"), field(hist, "stemDiameter")
-    repaired = (_converged(repair_until_stable(status, diameter, null_is_live)) if passes is None
+    repaired = (_converged(repair_until_stable(status, diameter, null_is_live, passes_per_event)) if passes is None
                 else repair_fixed(status, diameter, passes, null_is_live))
     dense = dense_histories(census, min_height)
     return explode_repaired(dense, TREE, repaired, passes, null_is_live).select(*PANEL_COLUMNS)
@@ -335,9 +336,9 @@ def allometric_biomass(measurements: DataFrame, tags: DataFrame, allometry: Data
 
 
 def tree_panel(census: DataFrame, allometry: DataFrame, null_is_live: bool = False, passes: int | None = None,
-               min_height: float = MIN_HEIGHT) -> DataFrame:
+               min_height: float = MIN_HEIGHT, passes_per_event: int = 4) -> DataFrame:
     """The repaired panel with above-ground biomass per tree and event."""
-    panel = repaired_panel(census, null_is_live, passes, min_height)
+    panel = repaired_panel(census, null_is_live, passes, min_height, passes_per_event)
     return with_biomass(panel, allometry).select(*PANEL_COLUMNS, "biomass")
 
 

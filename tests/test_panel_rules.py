@@ -201,3 +201,13 @@ def test_panel_ignores_row_order_and_other_plots(spark):
     together = whole.where(F.col("plotID").isin(plots))
     alone = [trees.repaired_panel(census.where(F.col("plotID") == p)) for p in plots]
     assert rows(together.toPandas()) == rows(alone[0].unionByName(alone[1]).toPandas())
+
+
+def test_repair_that_does_not_settle_fails_the_job(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    c = census(spark, {"b": [None, ("Standing dead", 10.0), ("Dead", 10.0), ("Live", 10.0)]}, events=4)
+    with pytest.raises(PySparkException, match="did not converge for tree b"):
+        trees.repaired_panel(c, passes_per_event=0).collect()
+    assert len(trees.repaired_panel(c, passes_per_event=1).where("individualID = 'b'").collect()) == 4
