@@ -64,14 +64,19 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         # Text is kept exactly: a status such as 'Removed ' with a trailing space is not 'Removed'.
         raw = (spark.read.option("header", True).option("inferSchema", False)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        present = set(raw.columns)
-        return raw.select(*[
-            (_csv_column(f.name, f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ])
+        return from_csv_text(raw, name)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def from_csv_text(raw: DataFrame, name: str) -> DataFrame:
+    """Convert CSV text columns to table ``name``'s schema by column name (absent ones NULL)."""
+    present = set(raw.columns)
+    return raw.select(*[
+        (_csv_column(f.name, f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in SCHEMAS[name].fields
+    ])
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of raw Parquet tables with its fixed schema."""
     return read_table(spark, table_path(root, name), name)

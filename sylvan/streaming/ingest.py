@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..sources.schemas import SCHEMAS
+from ..sources.tables import from_csv_text
 
 
 def start_ingest(spark: SparkSession, source: str, name: str, target: str, checkpoint: str,
@@ -23,14 +25,22 @@ def start_ingest(spark: SparkSession, source: str, name: str, target: str, check
     With ``available_now`` the query processes every file present at start, in one or
     more batches, and then stops; otherwise it keeps watching the folder.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
+    schema = SCHEMAS[name]
+    if fmt == "csv":
+        # read text as it is and convert by column name, as the batch reader does
+        schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    reader = spark.readStream.schema(schema).format(fmt)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.load(source).writeStream.format("parquet")
+    rows = reader.load(source)
+    if fmt == "csv":
+        rows = from_csv_text(rows, name)
+    writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy("siteID").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

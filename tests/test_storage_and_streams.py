@@ -93,3 +93,21 @@ def test_csv_files_read_back_with_fixed_schema(spark, scratch):
         back = read_table(spark, folder, name, fmt="csv")
         assert back.schema == raw.schema
         assert rows(back.toPandas()) == rows(raw.toPandas())
+
+
+def test_csv_stream_ingest_matches_batch_read(spark, scratch):
+    root = table_folder("odd")
+    raw = read_source(spark, root, "litter_mass")
+    source = os.path.join(scratch, "arriving")
+    out = raw
+    for f in raw.schema.fields:
+        if f.dataType.typeName() == "timestamp_ntz":
+            out = out.withColumn(f.name, F.date_format(f.name, "yyyy-MM-dd'T'HH:mm'Z'"))
+    (out.repartition(3).write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(source))
+    target, checkpoint = os.path.join(scratch, "stored"), os.path.join(scratch, "ck")
+    start_ingest(spark, source, "litter_mass", target, checkpoint, fmt="csv", name_filter="*.csv").awaitTermination()
+    got = read_ingested(spark, target, "litter_mass")
+    expected = raw.withColumn("setDate", F.date_trunc("minute", "setDate")).withColumn(
+        "collectDate", F.date_trunc("minute", "collectDate"))
+    assert rows(got.toPandas()) == rows(expected.toPandas())
