@@ -156,6 +156,12 @@ def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
     return trees.live_carbon_by_genus(stored_panel(spark, root, "live_tree_carbon_by_genus"))
 
 
+def live_tree_carbon_yearly_area(spark: SparkSession, root: str) -> DataFrame:
+    """Live tree carbon per plot and event over the area sampled in that year."""
+    (plots,) = tables(spark, root, "plot_years")
+    return trees.live_carbon_yearly_area(stored_panel(spark, root, "live_tree_carbon_yearly_area"), plots)
+
+
 def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree turnover detail."""
     return trees.turnover_detail(stored_panel(spark, root, "turnover_detail"))

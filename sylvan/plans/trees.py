@@ -412,6 +412,28 @@ def live_carbon_by_genus(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_trees"))
 
 
+def plot_area_per_event(plots: DataFrame) -> DataFrame:
+    """Sampled area per plot and survey event: that year's plot record of lowest row_id."""
+    return first_by(plots, PLOT_EVENT, asc_nulls_last("row_id"), ["totalSampledAreaTrees"])
+
+
+def live_carbon_yearly_area(panel: DataFrame, plots: DataFrame) -> DataFrame:
+    """Live tree carbon per plot and event over the area sampled in that event's year.
+
+    The same rows as the live stock, but each term is divided by the plot's area recorded
+    for the event (``plot_years`` of the same eventID) instead of its first record; a
+    missing, NULL or zero area makes the terms NULL, and they are skipped.  ``area`` is the
+    area used.
+    """
+    qualify, _ = _metrics(False)["live"]
+    area = plot_area_per_event(plots).withColumnRenamed("totalSampledAreaTrees", "area")
+    rows = (panel.where(_not_zombie() & F.coalesce(qualify, F.lit(False)))
+            .join(area, on=PLOT_EVENT, how="left"))
+    return rows.groupBy(*PLOT_EVENT).agg(
+        (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(safe_div("biomass", "area")), F.lit(0.0))).alias("kgCm2"),
+        F.first("area").alias("area"))
+
+
 def plot_event_fluxes(panel: DataFrame, null_is_live: bool = False) -> DataFrame:
     """All stocks and fluxes per plot and event in one aggregation, plus the removed stock.
 
