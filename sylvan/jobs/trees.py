@@ -134,21 +134,34 @@ def tree_counts_per_event(spark: SparkSession, root: str) -> DataFrame:
     return trees.tree_counts_per_event(stored_panel(spark, root, "tree_counts_per_event"))
 
 
-def _flux(metric: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return trees.carbon_flux(stored_panel(spark, root, name), metric)
-    name = "live_tree_carbon" if metric == "live" else f"{metric}_carbon"
-    job.__name__ = name
-    job.__doc__ = f"{metric.replace('_', ' ').capitalize()} carbon per plot and event (kg C/m2)."
-    return job
-
-
-live_tree_carbon = _flux("live")
-standing_dead_carbon = _flux("standing_dead")
-growth_carbon = _flux("growth")
-ingrowth_carbon = _flux("ingrowth")
-turnover_carbon = _flux("turnover")
-removal_carbon = _flux("removal")
+def live_tree_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Live tree carbon per plot and event (kg C/m2)."""
+    return trees.carbon_flux(stored_panel(spark, root, "live_tree_carbon"), "live")
+
+
+def standing_dead_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Standing dead tree carbon per plot and event (kg C/m2)."""
+    return trees.carbon_flux(stored_panel(spark, root, "standing_dead_carbon"), "standing_dead")
+
+
+def growth_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon gained by surviving live trees per plot and event (kg C/m2)."""
+    return trees.carbon_flux(stored_panel(spark, root, "growth_carbon"), "growth")
+
+
+def ingrowth_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon entering the live pool through new trees per plot and event (kg C/m2)."""
+    return trees.carbon_flux(stored_panel(spark, root, "ingrowth_carbon"), "ingrowth")
+
+
+def turnover_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon lost from the live pool through death or disappearance per plot and event (kg C/m2)."""
+    return trees.carbon_flux(stored_panel(spark, root, "turnover_carbon"), "turnover")
+
+
+def removal_carbon(spark: SparkSession, root: str) -> DataFrame:
+    """Daily carbon removal rate per plot and event (kg C/m2 per day)."""
+    return trees.carbon_flux(stored_panel(spark, root, "removal_carbon"), "removal")
 
 
 def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
