@@ -9,10 +9,16 @@ Flow (``tree_carbon_report``):
 3. ``eligible_stems`` and ``best_measurement``: one stem per tree and event.
 4. ``tree_histories`` and ``densify``: one sorted array per tree holding every event of
    its plot; observed diameters are smoothed once before gaps are added.
-5. ``repair_until_stable``: status, taxon, area and diameter repairs with transition flags.
-6. ``allometric_biomass``: biomass from site taxon coefficients.
-7. Reports per plot and event: live and standing-dead stocks, growth, ingrowth, turnover
+5. ``repaired_panel``: status and diameter repairs folded until stable, then the carried
+   taxon and area, transition flags, filled dates and days between events.
+6. ``with_biomass``: biomass from site taxon coefficients.
+7. ``panel_for_reports``: the previous event's values, added while the panel is still
+   partitioned by tree.
+8. Reports per plot and event: live and standing-dead stocks, growth, ingrowth, turnover
    and removal, all as kg carbon per m2.
+
+The jobs store the census and the panel (with step 7) below the shared folder, so the
+census joins run once and reports start from stored files.
 """
 
 from __future__ import annotations
