@@ -89,9 +89,16 @@ def write_by_site(df: DataFrame, path: str, only_present_sites: bool = True) ->
     folders and other sites' folders stay.  Without it (derived results), the whole table
     is replaced, so a site that no longer has rows does not keep stale ones.  The commit
     moves whole site folders at the end of the job, so a job stopped part-way leaves the
-    previous state of those sites.  Rows are sorted by site within each task so that a task
-    writes one file per site it holds, and no site is funnelled through a single task.
+    previous state of those sites.
+
+    With adaptive execution on (the default), rows are rebalanced by site before the
+    write: each site's rows go to few tasks, a site holding a large share of the rows is
+    split over several, and small ones are merged, so a site folder gets a few files of
+    reasonable size instead of one small file from every task.  Without it, rows stay
+    where they are, as a plain partitioning by site would send a large site to one task.
     """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        df = df.hint("rebalance", "siteID")
     (df.sortWithinPartitions("siteID")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic" if only_present_sites else "static")
