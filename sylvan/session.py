@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,18 @@ def shared_root(spark: SparkSession, required: bool = True) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def ensure_shared_root(spark: SparkSession) -> str:
+    """The shared folder; a local session that names none gets a fresh temporary one.
+
+    On a cluster a temporary folder would differ from machine to machine, so there the
+    missing setting is an error.
+    """
+    root = shared_root(spark, required=False)
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sylvan-"))
+    return root or shared_root(spark)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job's outputs over one input root.
 
