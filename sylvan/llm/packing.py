@@ -17,7 +17,7 @@ from .tokens import library_encoder, tokenizer_file
 WINDOW = 2048
 END_ID = 1
 #: Tokens packed together; bounds a task's memory and leaves about one part-filled window per block.
-BLOCK_TOKENS = 1 << 23
+BLOCK_TOKENS = 1 << 21
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
@@ -96,8 +96,8 @@ def pack(docs: DataFrame, model: str, window: int = WINDOW, end_id: int = END_ID
         start = (np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * window
         length = np.minimum(sizes_[doc] - start, window)
         sequence, offset, used = best_fit_decreasing(length, window)
-        for at in range(0, len(doc), 4096):
-            part = slice(at, at + 4096)
+        for at in range(0, len(doc), 512):
+            part = slice(at, at + 512)
             ids = [held[d][s : s + n].tobytes() for d, s, n in zip(doc[part], start[part], length[part])]
             yield pa.record_batch([pa.array([names[d] for d in doc[part]], pa.int64()), start[part], length[part],
                                    pa.array(ids, pa.binary()), sizes_[doc[part]], sequence[part] + first,
@@ -119,8 +119,8 @@ def pack(docs: DataFrame, model: str, window: int = WINDOW, end_id: int = END_ID
 
         for batch in batches:
             ids_of, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(texts), 1000):
-                for name, ids in zip(ids_of[at : at + 1000], encoder.ids(texts[at : at + 1000].to_pylist())):
+            for at in range(0, len(texts), 250):
+                for name, ids in zip(ids_of[at : at + 250], encoder.ids(texts[at : at + 250].to_pylist())):
                     names.append(name)
                     held.append(np.concatenate([ids.astype("<u4", copy=False), end]))
                     sizes.append(len(ids) + 1)

@@ -29,7 +29,7 @@ RIGHT = 220
 #: Bytes by which suffixes are split in turn before tries order what is still equal.
 SHALLOW = 32
 #: Most anchors in a block that is compared with another one.
-BLOCK = 1000
+BLOCK = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
