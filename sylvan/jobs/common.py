@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import ensure_shared_root
+from ..sources.tables import read_source, read_stored, table_path, write_by_site
 
-from ..session import job_folder
-from ..sources.tables import read_source, write_by_site
+#: Folders of the results stored so far, by session, result, parameters and state of the input files.
+_stored: dict[tuple, str] = {}
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -13,14 +20,26 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_source(spark, root, n) for n in names]
 
 
-def store_result(spark: SparkSession, df: DataFrame, job: str, root: str, name: str) -> DataFrame:
-    """Write a job result partitioned by site to the shared folder and read it back.
+def input_state(spark: SparkSession, root: str, names: Iterable[str]) -> tuple:
+    """A number that changes when files of the named tables do: in name, size or time."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, name) for name in names]).select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], name: str, root: str, inputs: Iterable[str],
+                 **parameters: object) -> DataFrame:
+    """The result ``name`` of the tables ``inputs`` below ``root``, written per site once in a session.
 
-    Reading the written table cuts the lineage: later reports start from stored files,
-    and a lost executor does not recompute the upstream job.  Each job has its own folder
-    below the shared one, so jobs running at the same time never write the same table.
+    The first call writes what ``build`` returns to a new folder below the shared one.  Later
+    calls with the same parameters read it, as long as the input files stay the same.  No
+    folder is written twice, so a result stays readable whatever runs after it.  Reading the
+    written table also cuts the lineage: a lost executor does not recompute the job.
     """
-    path = f"{job_folder(spark, job, root)}/{name}"
-    write_by_site(df, path, only_present_sites=False)
-    stored = spark.read.parquet(path)
-    return stored.select(*df.columns)
+    key = (spark.sparkContext.applicationId, name, root, repr(sorted(parameters.items())), *input_state(spark, root, inputs))
+    df = build()
+    if key not in _stored:
+        path = f"{ensure_shared_root(spark)}/sylvan/{name}/{uuid.uuid4().hex}"
+        write_by_site(df, path, only_present_sites=False)
+        _stored[key] = path
+    return read_stored(spark, _stored[key], df.schema)

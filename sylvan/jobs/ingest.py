@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
@@ -48,10 +49,15 @@ def ingest_soil_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_site_slice(spark: SparkSession, root: str, sites: Iterable[str] | None = None) -> DataFrame:
-    """The stored tree census rows of ``sites`` (all when None), stored first if needed.
+    """The stored tree census rows of ``sites`` (all when None); the table is stored first if it is missing.
 
     The site filter is a partition filter, so only the chosen sites' folders are read.
     """
     path = f"{store_folder(spark, root)}/tree_measurements"
-    ingest_table(spark, table_path(root, "tree_measurements"), "tree_measurements", store_folder(spark, root))
+    try:
+        return load_sites(spark, path, "tree_measurements", sites)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    ingest_tree_measurements(spark, root)
     return load_sites(spark, path, "tree_measurements", sites)

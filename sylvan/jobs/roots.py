@@ -25,8 +25,9 @@ def root_samples(spark: SparkSession, root: str) -> DataFrame:
 def root_carbon(spark: SparkSession, root: str, plots: Iterable[str] | None = None) -> DataFrame:
     """The root job: yearly root carbon per site, written per site and read back."""
     masses, cores = tables(spark, root, "root_masses", "root_cores")
-    result = roots.root_carbon(roots.root_samples(masses, cores), plots)
-    return store_result(spark, result, "root_carbon", root, "yearly")
+    plots = None if plots is None else sorted(plots)
+    return store_result(spark, lambda: roots.root_carbon(roots.root_samples(masses, cores), plots), "root_carbon", root,
+                        ("root_masses", "root_cores"), plots=plots)
 
 
 def root_carbon_by_plot(spark: SparkSession, root: str, plots: Iterable[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ def soil_horizons(spark: SparkSession, root: str) -> DataFrame:
 def soil_carbon(spark: SparkSession, root: str) -> DataFrame:
     """The soil job: pit carbon stocks, written per site and read back."""
     samples, bulk = tables(spark, root, "soil_samples", "soil_bulk")
-    return store_result(spark, soil.soil_carbon(samples, bulk), "soil_carbon", root, "pits")
+    return store_result(spark, lambda: soil.soil_carbon(samples, bulk), "soil_carbon", root, ("soil_samples", "soil_bulk"))
 
 
 def soil_carbon_by_depth(spark: SparkSession, root: str) -> DataFrame:

@@ -8,25 +8,21 @@ from ..plans import trees
 from .common import store_result, tables
 
 CENSUS_TABLES = ("tree_measurements", "tree_tags", "plot_years", "diameter_fixes")
+TREE_TABLES = (*CENSUS_TABLES, "allometry")
 
 
 def _census(spark: SparkSession, root: str) -> DataFrame:
     return trees.tree_census(*tables(spark, root, *CENSUS_TABLES))
 
 
-def stored_census(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """The census joined once, written per site to the shared folder and read back.
+def stored_census(spark: SparkSession, root: str) -> DataFrame:
+    """The census joined once; the panel reads it three times (selection, plot events, median dates)."""
+    return store_result(spark, lambda: _census(spark, root), "census", root, CENSUS_TABLES)
 
-    The panel reads it three times (selection, plot events, median dates); reading the
-    stored table replaces three evaluations of the joins, and cuts the lineage so that a
-    lost executor does not redo them.
-    """
-    return store_result(spark, _census(spark, root), job, root, "census")
 
-
-def _panel(spark: SparkSession, root: str, job: str, **kw) -> DataFrame:
+def _panel(spark: SparkSession, root: str, **kw) -> DataFrame:
     (allometry,) = tables(spark, root, "allometry")
-    return trees.tree_panel(stored_census(spark, root, job), allometry, **kw)
+    return trees.tree_panel(stored_census(spark, root), allometry, **kw)
 
 
 def tree_census(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +96,7 @@ def zombie_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_duration(spark: SparkSession, root: str) -> DataFrame:
     """Filled visit dates and days since the previous event."""
-    return trees.visit_durations(_census(spark, root))
+    return trees.visit_durations(stored_census(spark, root))
 
 
 def allometric_biomass(spark: SparkSession, root: str) -> DataFrame:
@@ -111,106 +107,106 @@ def allometric_biomass(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_single_pass(spark: SparkSession, root: str) -> DataFrame:
     """The dense panel after exactly one repair pass, without biomass."""
-    return trees.repaired_panel(_census(spark, root), passes=1)
+    return trees.repaired_panel(stored_census(spark, root), passes=1)
 
 
 def tree_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense, repaired, flagged panel with biomass, stored per site for the carbon reports."""
-    return stored_panel(spark, root, "tree_panel").select(*trees.PANEL_COLUMNS, "biomass")
+    return stored_panel(spark, root).select(*trees.PANEL_COLUMNS, "biomass")
 
 
 def tree_panel_fixed_passes(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The panel after exactly ``k`` repair passes."""
-    return _panel(spark, root, "tree_panel_fixed_passes", passes=k)
+    return _panel(spark, root, passes=k)
 
 
 def tree_panel_reference_live(spark: SparkSession, root: str) -> DataFrame:
     """The panel with a missing status counted as live."""
-    return _panel(spark, root, "tree_panel_reference_live", null_is_live=True)
+    return _panel(spark, root, null_is_live=True)
 
 
 def tree_counts_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Tree counts per plot and event."""
-    return trees.tree_counts_per_event(stored_panel(spark, root, "tree_counts_per_event"))
+    return trees.tree_counts_per_event(stored_panel(spark, root))
 
 
 def live_tree_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Live tree carbon per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root, "live_tree_carbon"), "live")
+    return trees.carbon_flux(stored_panel(spark, root), "live")
 
 
 def standing_dead_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Standing dead tree carbon per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root, "standing_dead_carbon"), "standing_dead")
+    return trees.carbon_flux(stored_panel(spark, root), "standing_dead")
 
 
 def growth_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Carbon gained by surviving live trees per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root, "growth_carbon"), "growth")
+    return trees.carbon_flux(stored_panel(spark, root), "growth")
 
 
 def ingrowth_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Carbon entering the live pool through new trees per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root, "ingrowth_carbon"), "ingrowth")
+    return trees.carbon_flux(stored_panel(spark, root), "ingrowth")
 
 
 def turnover_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Carbon lost from the live pool through death or disappearance per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root, "turnover_carbon"), "turnover")
+    return trees.carbon_flux(stored_panel(spark, root), "turnover")
 
 
 def removal_carbon(spark: SparkSession, root: str) -> DataFrame:
     """Daily carbon removal rate per plot and event (kg C/m2 per day)."""
-    return trees.carbon_flux(stored_panel(spark, root, "removal_carbon"), "removal")
+    return trees.carbon_flux(stored_panel(spark, root), "removal")
 
 
 def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
     """Live tree carbon per plot, event and genus."""
-    return trees.live_carbon_by_genus(stored_panel(spark, root, "live_tree_carbon_by_genus"))
+    return trees.live_carbon_by_genus(stored_panel(spark, root))
 
 
 def live_tree_carbon_yearly_area(spark: SparkSession, root: str) -> DataFrame:
     """Live tree carbon per plot and event over the area sampled in that year."""
     (plots,) = tables(spark, root, "plot_years")
-    return trees.live_carbon_yearly_area(stored_panel(spark, root, "live_tree_carbon_yearly_area"), plots)
+    return trees.live_carbon_yearly_area(stored_panel(spark, root), plots)
 
 
 def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree turnover detail."""
-    return trees.turnover_detail(stored_panel(spark, root, "turnover_detail"))
+    return trees.turnover_detail(stored_panel(spark, root))
 
 
 def growth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree growth detail."""
-    return trees.growth_detail(stored_panel(spark, root, "growth_detail"))
+    return trees.growth_detail(stored_panel(spark, root))
 
 
 def ingrowth_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree ingrowth detail."""
-    return trees.ingrowth_detail(stored_panel(spark, root, "ingrowth_detail"))
+    return trees.ingrowth_detail(stored_panel(spark, root))
 
 
 def tree_growth_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree diameter growth in cm per year between successive live events."""
-    return trees.tree_growth_rates(stored_panel(spark, root, "tree_growth_rates"))
+    return trees.tree_growth_rates(stored_panel(spark, root))
 
 
 def removal_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree removal detail."""
-    return trees.removal_detail(stored_panel(spark, root, "removal_detail"))
+    return trees.removal_detail(stored_panel(spark, root))
 
 
-def stored_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """Compute the panel once for ``job``, write it per site to its folder and read it back."""
-    return store_result(spark, trees.panel_for_reports(_panel(spark, root, job)), job, root, "panel")
+def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired panel, computed once and read by every carbon report."""
+    return store_result(spark, lambda: trees.panel_for_reports(_panel(spark, root)), "panel", root, TREE_TABLES)
 
 
 def tree_carbon_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per-plot carbon balance check."""
-    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root, "tree_carbon_balance")))
+    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root)))
 
 
 def tree_carbon_report(spark: SparkSession, root: str) -> DataFrame:
     """The tree job: stored panel, then per-plot and per-event stocks and fluxes, stored too."""
-    report = trees.tree_carbon_report(stored_panel(spark, root, "tree_carbon_report"))
-    return store_result(spark, report, "tree_carbon_report", root, "report")
+    return store_result(spark, lambda: trees.tree_carbon_report(stored_panel(spark, root)), "tree_carbon_report", root,
+                        TREE_TABLES)

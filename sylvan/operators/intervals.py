@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_days, interval_days
-from .joins import bounded_broadcast
-
-# Upper bound on axis keys (sites) for broadcasting axis bounds; beyond it they are shuffled.
-MAX_BROADCAST_AXES = 100_000
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -62,10 +58,9 @@ def covered_day_range(t0: Column, last_k: Column, start: Column, end: Column) ->
 def expand_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Each interval row once per axis day it covers, with ``k`` and ``day`` added.
 
-    ``bounds`` has one row per axis key (see ``spine_bounds``); axes are per site, so it has
-    one row per site of the network and is broadcast after a row-count check.
+    ``bounds`` has one row per axis key (see ``spine_bounds``).
     """
-    b = bounded_broadcast(bounds.select(*keys, "t0", "last_k"), MAX_BROADCAST_AXES)
+    b = bounds.select(*keys, "t0", "last_k")
     lo, hi = covered_day_range(F.col("t0"), F.col("last_k"), F.col(start), F.col(end))
     with_range = (intervals.join(b, on=list(keys), how="inner")
                   .withColumn("_lo", lo).withColumn("_hi", hi)

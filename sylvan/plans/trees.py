@@ -38,7 +38,6 @@ from ..functions.columns import (
     taxon_word,
 )
 from ..operators.aggregates import asc_nulls_last, desc_nulls_last, first_by, median_timestamp
-from ..operators.joins import bounded_broadcast
 from ..operators.panel import (
     FLAGS,
     days_since_previous,
@@ -59,11 +58,6 @@ TOWER = "tower"
 MIN_HEIGHT = 130.0
 # Survey events shown as columns of the wide status grid.
 GRID_EVENTS = tuple(f"vst_{y}" for y in range(2015, 2025))
-# Upper bound on coefficient rows for broadcasting: sites x taxa, independent of census size.
-MAX_COEFFICIENT_ROWS = 1_000_000
-# Upper bound on plots (one row each, with its event list) for broadcasting to the tree histories;
-# beyond it the histories are joined to their plot's events by a shuffle on the plot.
-MAX_BROADCAST_PLOTS = 200_000
 
 PANEL_COLUMNS = [
     "siteID", "plotID", "individualID", "eventID", "date", "plantStatus", "stemDiameter", "GENUS", "SPECIES",
@@ -195,11 +189,10 @@ def densify(histories: DataFrame, events: DataFrame) -> DataFrame:
 
     Unobserved events get NULL measures and ``observed = false``; each element carries
     the plot-event median date in ``med_date``.  The join is per plot (one row per tree
-    against one row per plot); the plot side is broadcast when its row count is within
-    ``MAX_BROADCAST_PLOTS``, so the histories keep their partitioning by tree.
+    against one row per plot).
     """
     fields = histories.schema["obs"].dataType.elementType.names
-    joined = histories.join(bounded_broadcast(events, MAX_BROADCAST_PLOTS), on=PLOT, how="inner")
+    joined = histories.join(events, on=PLOT, how="inner")
 
     def dense(obs_map: Column) -> Column:
         return F.transform("events", lambda e: _element(
@@ -310,10 +303,9 @@ def with_biomass(df: DataFrame, allometry: DataFrame, diameter: str = "stemDiame
     """Add ``coef_level`` and ``biomass = a * diameter ^ b`` (kg).
 
     The coefficient is the site's row for the genus and species, else for the genus with
-    NULL species, else the site's row with both NULL; text matches exactly.  The
-    coefficient table is bounded by sites and taxa, so it is broadcast after a size check.
+    NULL species, else the site's row with both NULL; text matches exactly.
     """
-    coef = bounded_broadcast(coefficients(allometry), MAX_COEFFICIENT_ROWS)
+    coef = coefficients(allometry)
     sp = coef.where(F.col("GENUS").isNotNull() & F.col("SPECIES").isNotNull()).select(
         "siteID", "GENUS", "SPECIES", F.col("a").alias("_a1"), F.col("b").alias("_b1"))
     ge = coef.where(F.col("GENUS").isNotNull() & F.col("SPECIES").isNull()).select(

@@ -116,10 +116,14 @@ def ingest_table(spark: SparkSession, source: str, name: str, store: str, fmt: s
     return target
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stored table with its schema, so that a site code such as ``0371`` stays text."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def load_sites(spark: SparkSession, path: str, name: str, sites: Iterable[str] | None = None) -> DataFrame:
     """Scan a stored table for ``sites`` (all when None); the site filter prunes folders."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    df = read_stored(spark, path, SCHEMAS[name])
     if sites is None:
         return df
     wanted = list(sites)

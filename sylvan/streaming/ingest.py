@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import from_csv_text
+from ..sources.tables import from_csv_text, read_stored
+
+#: Field data can arrive years late.  Spark would otherwise skip files a week older than the newest.
+ANY_AGE = "36500d"
 
 
 def start_ingest(spark: SparkSession, source: str, name: str, target: str, checkpoint: str,
@@ -29,7 +32,7 @@ def start_ingest(spark: SparkSession, source: str, name: str, target: str, check
     if fmt == "csv":
         # read text as it is and convert by column name, as the batch reader does
         schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if fmt == "csv":
@@ -49,4 +52,4 @@ def start_ingest(spark: SparkSession, source: str, name: str, target: str, check
 
 def read_ingested(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The committed rows of a stream-ingested table, in the table's column order."""
-    return spark.read.parquet(target).select(*SCHEMAS[name].fieldNames())
+    return read_stored(spark, target, SCHEMAS[name])

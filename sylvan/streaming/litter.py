@@ -17,8 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.litter import RATE_KEYS, litter_terms
 from ..sources.schemas import SCHEMAS
+from .ingest import ANY_AGE
 
 BATCH = "batch_id"
+PARTIALS = ("siteID string, trapID string, setDate timestamp_ntz, collectDate timestamp_ntz, trapType string, "
+            "term_sum double, n_terms long, n_rows long")
 
 
 def partial_rates(terms: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def start_litter_rates(spark: SparkSession, source: str, traps: DataFrame, parti
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        name_filter: str | None = None) -> StreamingQuery:
     """Stream litter mass files from ``source`` and keep per-batch partial rates in ``partials``."""
-    reader = spark.readStream.schema(SCHEMAS["litter_mass"]).format("parquet")
+    reader = spark.readStream.schema(SCHEMAS["litter_mass"]).format("parquet").option("maxFileAge", ANY_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
@@ -55,4 +58,4 @@ def start_litter_rates(spark: SparkSession, source: str, traps: DataFrame, parti
 
 def current_rates(spark: SparkSession, partials: str) -> DataFrame:
     """The trap interval rates over every batch committed so far."""
-    return combine_partials(spark.read.parquet(partials)).select(*RATE_KEYS, "total_litter")
+    return combine_partials(spark.read.schema(PARTIALS).parquet(partials)).select(*RATE_KEYS, "total_litter")

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from sylvan.jobs import ingest, litter, streams, trees
 from sylvan.plans.litter import litter_trap_rates
 from sylvan.sources.tables import ingest_table, load_sites, read_source, table_path
 from sylvan.streaming.ingest import read_ingested, start_ingest
@@ -14,6 +15,7 @@ from sylvan.streaming.litter import current_rates, start_litter_rates
 
 from .compare import rows
 from .conftest import table_folder
+from .test_plans import plan
 
 
 def split_table(root: str, name: str, folder: str, parts: int) -> list[str]:
@@ -111,3 +113,45 @@ def test_csv_stream_ingest_matches_batch_read(spark, scratch):
     expected = raw.withColumn("setDate", F.date_trunc("minute", "setDate")).withColumn(
         "collectDate", F.date_trunc("minute", "collectDate"))
     assert rows(got.toPandas()) == rows(expected.toPandas())
+
+
+def test_streams_take_files_that_arrive_late(spark, scratch):
+    root = table_folder("odd")
+    traps = read_source(spark, root, "litter_traps")
+    for name in ("tree_measurements", "litter_mass"):
+        folder = os.path.join(scratch, name)
+        first, late = split_table(root, name, os.path.join(folder, "staged"), 2)
+        source, target, checkpoint = (os.path.join(folder, part) for part in ("arriving", "stored", "checkpoint"))
+        os.makedirs(source)
+        month_ago = os.path.getmtime(first) - 30 * 86400
+        os.utime(late, (month_ago, month_ago))
+        for path in (first, late):
+            os.rename(path, os.path.join(source, os.path.basename(path)))
+            if name == "litter_mass":
+                start_litter_rates(spark, source, traps, target, checkpoint).awaitTermination()
+            else:
+                start_ingest(spark, source, name, target, checkpoint).awaitTermination()
+        raw = read_source(spark, root, name)
+        if name == "litter_mass":
+            assert rows(current_rates(spark, target).toPandas()) == rows(litter_trap_rates(raw, traps).toPandas())
+        else:
+            assert read_ingested(spark, target, name).count() == raw.count()
+
+
+def test_site_codes_stay_text(spark, scratch):
+    # 0371 is a made-up site code that would be read back as a number
+    raw = read_source(spark, table_folder("sf0.001"), "tree_measurements").limit(20).withColumn("siteID", F.lit("0371"))
+    raw.write.parquet(os.path.join(scratch, "tree_measurements.parquet"))
+    assert ingest.load_site_slice(spark, scratch, ["0371"]).count() == 20
+    assert {r.siteID for r in streams.tree_measurements_stream_ingest(spark, scratch).collect()} == {"0371"}
+
+
+def test_stored_results_are_shared_and_never_overwritten(spark):
+    root = table_folder("sf0.001")
+    trees.tree_panel(spark, root)
+    assert "tree_measurements" not in plan(trees.live_tree_carbon(spark, root))
+    every = litter.litterfall_daily(spark, root)
+    some = litter.litterfall_daily(spark, root, plots=["001"])
+    assert every.count() == some.count()
+    two, three = (trees.tree_panel_fixed_passes(spark, root, k) for k in (2, 3))
+    assert two.count() == three.count()
