@@ -187,7 +187,8 @@ def near_texts(docs: DataFrame, jaccard: float = JACCARD, size: int = WORDS, doc
     wanted = groups.join(classes.select("row", "digest", "least", "copies"), "row")
     texts = docs.withColumn("words", words_of("text")).where("size(words) > 0").select(
         "doc_id", F.sha2(F.array_join("words", " "), 256).alias("digest"), F.array_join("words", "\x00").alias("words"))
-    texts = texts.join(wanted, "digest").where("doc_id <=> least").select("row", "copies", "words")
+    # repeated rows have the same identifier; one of them stands for all
+    texts = texts.join(wanted, "digest").where("doc_id <=> least").dropDuplicates(["digest"]).select("row", "copies", "words")
     met = meetings(groups, "root", "row", BLOCK).withColumnRenamed("root", "bucket").join(texts, "row")
     found = by_group(met, ["bucket", "i", "j"], lambda group: _exact(jaccard, size, group), LINKS)
     linked = linked_groups(classes.select("row", "least", "copies"), found)
