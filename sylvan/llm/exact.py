@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from .store import fresh_folder, stored, table
 
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, and its many small files take no more room than they fill.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -46,17 +50,19 @@ def update_state(spark: SparkSession, arriving: DataFrame, checkpoint: str) -> D
     """
     out = fresh_folder(spark, "digest-updates")
     state = arriving.groupBy("digest").agg(F.max("rank").alias("best"), F.count(F.lit(1)).alias("copies"))
-    before = spark.conf.get(PROVIDER_CONF, None)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{out}/batch={number}"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_CONF)
-        else:
-            spark.conf.set(PROVIDER_CONF, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     updates = spark.read.schema(state.schema).option("recursiveFileLookup", True).parquet(out)
     return updates.groupBy("digest").agg(F.max("best").alias("best"), F.max("copies").alias("copies"))
 
