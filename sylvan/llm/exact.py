@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from .store import fresh_folder, stored, table
 
-#: State lies on disk, and its many small files take no more room than they fill.
+#: State lies on disk, and its many small files take no more room than they fill.  Each store is
+#: closed when its task ends, so an executor's memory does not grow with the number of partitions.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 _SPACE = " \t\n\x0b\x0c\r"
 
