@@ -19,3 +19,8 @@ def site_carbon_summary(spark: SparkSession, root: str) -> DataFrame:
     samples, bulk = tables(spark, root, "soil_samples", "soil_bulk")
     pits = soil.soil_carbon(samples, bulk)
     return summary.site_carbon_summary(report, annual, yearly_roots, pits)
+
+
+def site_carbon_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each carbon pool of a site against its previous year."""
+    return summary.site_carbon_change(site_carbon_summary(spark, root))

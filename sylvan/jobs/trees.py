@@ -191,6 +191,16 @@ def tree_growth_rates(spark: SparkSession, root: str) -> DataFrame:
     return trees.tree_growth_rates(stored_panel(spark, root))
 
 
+def tree_mortality_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Annual tree mortality per plot and survey interval."""
+    return trees.tree_mortality_rates(stored_panel(spark, root), trees.plot_event_median_date(stored_census(spark, root)))
+
+
+def diameter_error_candidates(spark: SparkSession, root: str, limit: float = 0.2) -> DataFrame:
+    """Stem diameters that are likely entry errors."""
+    return trees.diameter_error_candidates(stored_census(spark, root), limit)
+
+
 def removal_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per-tree removal detail."""
     return trees.removal_detail(stored_panel(spark, root))

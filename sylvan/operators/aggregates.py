@@ -1,6 +1,6 @@
 """Aggregates with explicit missing-value rules, first row per key, and exact medians.
 
-Every operator here is a hash aggregate with a partial (map-side) phase, so a key that
+Every operator here is an aggregate with a partial (map-side) phase, so a key that
 holds a large share of the rows is combined inside each task before the shuffle and
 never funnels raw rows into one task.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_year
@@ -35,3 +35,13 @@ def site_carbon_summary(tree_report: DataFrame, annual_litter: DataFrame, roots:
         stacked = stacked.unionByName(p)
     return (stacked.where(F.col("year").isNotNull()).groupBy("siteID", "year")
             .agg(*[F.avg(c).alias(c) for c in COMPONENTS]))
+
+
+def site_carbon_change(summary: DataFrame) -> DataFrame:
+    """Change of each pool against the site's previous year in the summary, however long ago it is.
+
+    A change is NULL if either year lacks the pool; no earlier year is searched for a value.
+    """
+    before = Window.partitionBy("siteID").orderBy("year")
+    return summary.select("siteID", "year", F.lag("year").over(before).alias("previous_year"),
+                          *[(F.col(c) - F.lag(c).over(before)).alias(f"{c}_change") for c in COMPONENTS])

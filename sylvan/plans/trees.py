@@ -32,8 +32,10 @@ from ..functions.columns import (
     CARBON_FRACTION,
     DEAD_STATUSES,
     as_timestamp,
+    interval_days,
     is_dead,
     is_live,
+    nan_to_null,
     safe_div,
     taxon_word,
 )
@@ -517,6 +519,46 @@ def tree_growth_rates(panel: DataFrame) -> DataFrame:
         (safe_div(inc, "duration") * F.lit(DAYS_PER_YEAR)).alias("cm_per_year")])
 
 
+def tree_mortality_rates(panel: DataFrame, medians: DataFrame) -> DataFrame:
+    """Annual mortality per plot and survey interval, for comparing plots surveyed at different intervals.
+
+    ``1 - (survivors / live at start) ** (1 / years)`` over two successive panel events of a
+    plot, ``years`` apart by their median dates.  Trees that died or went unrecorded are the
+    turnover; a removed tree stays among the survivors.  The rate is NULL without live trees
+    at the start, or where ``years`` is unknown or not above 0.
+    """
+    counts = panel.groupBy(*PLOT_EVENT).agg(
+        F.count_if(is_live("plantStatus")).alias("n_live"),
+        F.count_if(F.coalesce("turnover_flag", F.lit(False))).alias("n_turnover"))
+    before = Window.partitionBy(*PLOT).orderBy("eventID")
+    steps = (counts.join(medians.select(*PLOT_EVENT, "median_date"), on=PLOT_EVENT, how="left")
+             .select(*PLOT_EVENT, F.lag("eventID").over(before).alias("start_eventID"),
+                     (interval_days(F.lag("median_date").over(before), "median_date") / F.lit(DAYS_PER_YEAR)).alias("years"),
+                     F.lag("n_live").over(before).alias("n_start"), "n_turnover")
+             .where(F.col("start_eventID").isNotNull())
+             .withColumn("n_survivors", F.col("n_start") - F.col("n_turnover")))
+    rate = 1 - F.pow(F.col("n_survivors") / F.col("n_start"), 1 / F.col("years"))
+    return steps.withColumn("mortality_rate", F.when((F.col("n_start") > 0) & (F.col("years") > 0), rate))
+
+
+def diameter_error_candidates(census: DataFrame, limit: float = 0.2) -> DataFrame:
+    """Diameters that differ from the midpoint of their neighbours by more than ``limit`` of it.
+
+    Neighbours are the tree's nearest earlier and later known diameters among its best
+    measurements, so its first and last ones are never listed.  The rows are meant for
+    checking, and for adding to the table of corrections before the repair spreads an error.
+    """
+    along = Window.partitionBy(*TREE).orderBy("eventID")
+    known = (selected_stems(census).where(nan_to_null("stemDiameter").isNotNull())
+             .select(*TREE_EVENT, "row_id", "stemDiameter",
+                     F.lag("stemDiameter").over(along).alias("previous_diameter"),
+                     F.lead("stemDiameter").over(along).alias("next_diameter"))
+             .withColumn("expected", (F.col("previous_diameter") + F.col("next_diameter")) / 2)
+             .where("expected > 0"))
+    deviation = F.round(F.abs(F.col("stemDiameter") - F.col("expected")) / F.col("expected"), 6)
+    return known.withColumn("deviation", deviation).where(F.col("deviation") > F.lit(float(limit)))
+
+
 def removal_detail(panel: DataFrame) -> DataFrame:
     """Removed trees: previous biomass per day since the previous event, with the previous area."""
     return _detail(panel, "removal_flag", [

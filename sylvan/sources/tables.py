@@ -9,16 +9,18 @@ list of sites with partition pruning.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
+from ..functions.columns import micros_to_timestamp
 from .schemas import SCHEMAS
 
-# Time layouts seen in field CSV files: ISO with a UTC marker, ISO without, plain date.
-CSV_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssX", "yyyy-MM-dd'T'HH:mmX", "yyyy-MM-dd'T'HH:mm:ss",
-                    "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+# Time layouts seen in field CSV files.  A time without a zone marker is read as if it had that of UTC.
+CSV_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssX", "yyyy-MM-dd'T'HH:mmX", "yyyy-MM-dd HH:mm:ssX", "yyyy-MM-ddX")
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,13 +42,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def _csv_column(name: str, dtype) -> Column:
     raw = F.col(name)
-    if isinstance(dtype, TimestampNTZType):
-        parsed = [F.try_to_timestamp(raw, F.lit(fmt)) for fmt in CSV_TIME_FORMATS]
-        # A parsed zone marker is UTC in field data; keep the wall clock as NTZ.
-        return F.coalesce(*[F.to_timestamp_ntz(F.date_format(p, "yyyy-MM-dd HH:mm:ss.SSSSSS")) for p in parsed])
-    if isinstance(dtype, DateType):
-        return F.coalesce(F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date"),
-                          F.to_date(F.try_to_timestamp(raw, F.lit("yyyy-MM-dd'T'HH:mmX"))))
+    if isinstance(dtype, (TimestampNTZType, DateType)):
+        parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for text in (raw, F.concat(raw, F.lit("Z")))
+                              for fmt in CSV_TIME_FORMATS])
+        # the clock in UTC, whatever the session's time zone
+        return micros_to_timestamp(F.unix_micros(parsed)).cast(dtype)
     return F.expr(f"try_cast(`{name}` AS {dtype.simpleString()})")
 
 
@@ -54,20 +54,34 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read raw files of table ``name`` with its fixed schema.
 
     Parquet is read with the schema directly (columns by name, others pruned).  CSV is
-    read as text and converted by column name, so files may carry extra columns or a
-    different column order; every file of one call must share a header layout.
+    read as text and converted by column name; files may differ in the order and number of
+    their columns.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         # Text is kept exactly: a status such as 'Removed ' with a trailing space is not 'Removed'.
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        return from_csv_text(raw, name)
+        reader = (spark.read.option("header", True).option("inferSchema", False)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+        layouts = [from_csv_text(reader.csv(files), name) for files in files_by_header(spark, path)]
+        return reduce(DataFrame.unionAll, layouts) if layouts else spark.createDataFrame([], schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at ``path``, those with the same first line together.
+
+    Spark takes the column names of all files of one read from a single header.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return [[unquote(file) for file in row["files"]]
+            for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()]
+
+
 def from_csv_text(raw: DataFrame, name: str) -> DataFrame:
     """Convert CSV text columns to table ``name``'s schema by column name (absent ones NULL)."""
     present = set(raw.columns)

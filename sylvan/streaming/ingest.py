@@ -30,13 +30,14 @@ def start_ingest(spark: SparkSession, source: str, name: str, target: str, check
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        # read text as it is and convert by column name, as the batch reader does
+        # read text as it is and convert it as the batch reader does
         schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if fmt == "csv":
-        reader = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+        # a file whose columns differ in name or order stops the stream instead of shifting values
+        reader = (reader.option("header", True).option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

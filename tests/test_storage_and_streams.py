@@ -97,6 +97,27 @@ def test_csv_files_read_back_with_fixed_schema(spark, scratch):
         assert rows(back.toPandas()) == rows(raw.toPandas())
 
 
+def test_csv_files_with_different_columns_are_read_by_name(spark, scratch):
+    from sylvan.sources.tables import read_table
+
+    # made-up deliveries of one table: another column order, and a column of the laboratory's own in the middle
+    files = {"first file.csv": "row_id,siteID,trapID,setDate,dryMass\n1,0371,T_1,2020-03-08T14:30Z,1.5\n",
+             "second.csv": "dryMass,trapID,siteID,setDate,row_id\n2.5,T_2,0371,2020-03-08T02:30:00,2\n",
+             "third.csv": "row_id,siteID,labNote,trapID,setDate,dryMass\n3,0371,wet,T_3,2020-03-08,3.5\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = read_table(spark, scratch, "litter_mass", fmt="csv").orderBy("row_id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.siteID, r.trapID, r.dryMass) for r in got] == [("0371", "T_1", 1.5), ("0371", "T_2", 2.5), ("0371", "T_3", 3.5)]
+    # 02:30 does not exist on that day in New York
+    assert [r.setDate.strftime("%d %H:%M") for r in got] == ["08 14:30", "08 02:30", "08 00:00"]
+
+
 def test_csv_stream_ingest_matches_batch_read(spark, scratch):
     root = table_folder("odd")
     raw = read_source(spark, root, "litter_mass")
