@@ -5,18 +5,21 @@ stretch of ``LENGTH`` bytes.  Every string of that length holds an anchor, and e
 hold it in the same place.  Anchors whose whole surroundings repeat are settled by hashes.
 For the others, the texts to the right of equal anchors are sorted, and the reversed texts
 to the left; the common prefixes of neighbours then tell how far each match reaches.
+Comparing all places of a very common anchor would take time with the square of their
+number, so the strings around such an anchor are matched by hashes, in ever smaller ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .blocks import by_group, meetings
+from .blocks import by_group
 from .store import stored, table
 
 #: Bytes of a string that is removed when it repeats.
@@ -28,8 +31,10 @@ REACH = LENGTH - ANCHOR
 RIGHT = 220
 #: Bytes by which suffixes are split in turn before tries order what is still equal.
 SHALLOW = 32
-#: Most anchors in a block that is compared with another one.
+#: Equal anchors that are sorted together; where there are more, hashes find the repeated strings.
 BLOCK = 500
+#: Ranges into which the possible starts around a common anchor are split, twice: its square is REACH + 1.
+RANGES = 19
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -52,8 +57,8 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(back[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Positions of a text's anchors, with hashes of the anchor, its surroundings, and the parts right and left of it."""
+def part_hashes(text: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the parts of ``text`` from ``start`` to ``end``; equal parts have equal hashes."""
     size = len(text)
     power, inverse = _power_tables(size + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[:size])])
@@ -63,6 +68,12 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
         value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
         return value ^ value >> np.uint64(29)
 
+    return hashed
+
+
+def anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Positions of a text's anchors, with hashes of the anchor, its surroundings, and the parts right and left of it."""
+    size, hashed = len(text), part_hashes(text)
     starts = np.arange(size - ANCHOR + 1)
     own, width = hashed(starts, starts + ANCHOR), REACH + 1
     edge = np.zeros(width - 1, np.uint64)
@@ -190,6 +201,56 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> tuple[Column, Column, Col
             F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
 
 
+def _ranges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Hashes for ``RANGES`` ranges of ``width`` starts around each anchor, the first ``low`` bytes left of it.
+
+    ``core`` is what all strings of a range have in common, ``hull`` what they cover
+    together.  Both also tell where the anchor lies in them.  Ranges without a whole string
+    are left out.
+    """
+    doc, content, at, low, left = (batch.column(k).to_numpy().astype(np.int64) for k in range(5))
+    texts = batch.column(5).to_pylist()
+    ends = np.cumsum([len(text) for text in texts])
+    row = np.repeat(np.arange(len(texts)), RANGES)
+    low = (low[:, None] + np.arange(RANGES) * width).ravel()
+    begin, end = np.concatenate([[0], ends[:-1]])[row], ends[row]
+    start = begin + left[row] - low
+    whole = (start >= begin) & (start + LENGTH - width + 1 <= end)
+    row, low, begin, end, start = (values[whole] for values in (row, low, begin, end, start))
+    hashed, mix = part_hashes(np.frombuffer(b"".join(texts), np.uint8)), np.uint64(_BASE)
+    core = (hashed(start, start + LENGTH - width + 1) ^ low.astype(np.uint64)) * mix
+    first = start - width + 1
+    hull = (hashed(np.maximum(first, begin), np.minimum(start + LENGTH, end)) ^ np.maximum(begin - first, 0).astype(np.uint64)) * mix
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[row]), pa.array(content[row]), pa.array(at[row], pa.int32()), pa.array(low, pa.int32()),
+         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))], ["doc", "content", "at", "low", "core", "hull"])
+
+
+def _common_spans(around: DataFrame) -> DataFrame:
+    """(doc, content, first, last) for anchors that are too common to be sorted, given the bytes ``around`` them.
+
+    A range of starts is settled if its hull occurs twice, and given up if its core occurs
+    once.  Only ranges between the two are split, down to single strings, and equal hulls
+    are split once.  So the work grows with the number of anchors, not with its square.
+    """
+    place = ["doc", "content", "at"]
+
+    def hashes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        return lambda batches: (_ranges(batch.slice(k, 1000), width) for batch in batches for k in range(0, batch.num_rows, 1000))
+
+    bytes_ = around.select(*place, F.length("left").alias("before"), F.concat("left", "right").alias("bytes"))
+    open_, spans = bytes_.withColumn("low", F.lit(0)), []
+    for width in (RANGES, 1):
+        ranges = stored(open_.select(*place, "low", "before", "bytes").mapInArrow(
+            hashes(width), "doc long, content long, at int, low int, core long, hull long"), "ranges")
+        hulls = ranges.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in (*place, "low")))
+        spans.append(ranges.join(hulls.where("copies > 1").select("core", "hull"), ["core", "hull"], "left_semi").groupBy(*place).agg(
+            F.min(F.col("at") - F.col("low") - width + 1).alias("first"), F.max(F.col("at") - F.col("low") + LENGTH).alias("last")))
+        several = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls")).where("hulls > 1")
+        open_ = hulls.join(several, "core", "left_semi").select(*place, "low").join(bytes_, place)
+    return reduce(DataFrame.union, spans).drop("at")
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, content, first, last): stretches of bytes in repeated strings; they may overlap and pass a text's end."""
     texts = docs.select(*_keyed(docs, doc_id, text)).where(F.length("bytes") >= LENGTH)
@@ -213,16 +274,15 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = stored(rows.where("copies > 1 or open").select("doc", "content", "at", "anchor", "copies", "open"), "anchors")
     settled = rows.where("copies > 1").select("doc", "content", (F.col("at") - REACH).alias("first"), (F.col("at") + LENGTH).alias("last"))
 
-    places = rows.where("open").select(F.struct("doc", "content", "at").alias("place"), "anchor")
-    met = meetings(places, "anchor", "place", BLOCK)
-    wanted = met.groupBy("place.doc", "place.content").agg(
-        F.collect_list(F.struct("place.at", "anchor", "i", "j")).alias("places"))
+    sizes = rows.where("open").groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    places = rows.where("open").join(sizes, "anchor")
+    wanted = places.groupBy("doc", "content").agg(F.collect_list(F.struct("at", "anchor", "places")).alias("places"))
     around = texts.join(wanted, ["doc", "content"]).select("doc", "content", "bytes", F.explode("places").alias("p"))
     start = F.greatest(F.col("p.at") - REACH, F.lit(0))
-    around = around.select("doc", "content", "p.*", F.expr(f"substring(bytes, p.at + 1, {LENGTH})").alias("right"),
-                           F.col("bytes").substr(start + 1, F.col("p.at") - start).alias("left"))
-    compared = by_group(around, ["anchor", "i", "j"], _matches, SPANS)
-    return settled.union(compared)
+    around = stored(around.select("doc", "content", "p.*", F.expr(f"substring(bytes, p.at + 1, {LENGTH})").alias("right"),
+                                  F.col("bytes").substr(start + 1, F.col("p.at") - start).alias("left")), "surroundings")
+    compared = by_group(around.where(F.col("places") <= BLOCK).drop("places"), ["anchor"], _matches, SPANS)
+    return settled.union(compared).union(_common_spans(around.where(F.col("places") > BLOCK)))
 
 
 def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:

@@ -125,7 +125,9 @@ def test_near_copies(docs, texts):
     assert Counter((r.doc_id, r.n_links) for r in shingles.near_texts(docs).collect()) == expected
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("sorted_together", [suffixes.BLOCK, 1])
+def test_repeated_strings(docs, texts, monkeypatch, sorted_together):
+    monkeypatch.setattr(suffixes, "BLOCK", sorted_together)  # with 1, every open anchor counts as common
     raw = [(t or "").encode() for _, t in texts]
     seen = Counter(t[k : k + 400] for t in raw for k in range(len(t) - 399))
     expected = Counter()
