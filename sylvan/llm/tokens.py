@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -45,7 +46,8 @@ class Ragged:
         self.starts[self.rows + 1 : self.rows + len(rows) + 1] = ends
         if len(rows):
             self.flat = _room(self.flat, int(ends[-1]))
-            self.flat[self.starts[self.rows] : ends[-1]] = np.concatenate([np.asarray(r, np.uint32) for r in rows])
+            first = self.starts[self.rows]
+            self.flat[first : ends[-1]] = np.fromiter(chain.from_iterable(rows), np.uint32, ends[-1] - first)
         self.rows += len(rows)
 
     def take(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +101,7 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def library_encoder(model: str) -> PieceEncoder:
     """The encoder of a ``tokenizers`` file, given its contents; kept for the next task of the same worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; further threads only wait for work
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
