@@ -35,6 +35,8 @@ SHALLOW = 32
 BLOCK = 500
 #: Ranges into which the possible starts around a common anchor are split, twice: its square is REACH + 1.
 RANGES = 19
+#: Bytes of a text whose anchors are found at a time, so that memory does not grow with its length.
+PART = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -86,6 +88,15 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return at, own[at], around, right, left
 
 
+def anchors_by_part(text: np.ndarray, size: int = PART) -> Iterator[tuple[np.ndarray, ...]]:
+    """What ``anchors`` returns, for ``size`` bytes of the text after another."""
+    for first in range(0, len(text), size):
+        start = max(first - LENGTH, 0)  # an anchor depends on no byte further away
+        at, *hashes = anchors(text[start : first + size + LENGTH])
+        here = (at + start >= first) & (at + start < first + size)
+        yield (at[here] + start, *(h[here] for h in hashes))
+
+
 def common_prefix(a: bytes, b: bytes) -> int:
     size = min(len(a), len(b))
     different = int.from_bytes(a[:size], "big") ^ int.from_bytes(b[:size], "big")
@@ -258,11 +269,11 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, content, raw in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                at, *hashes = anchors(np.frombuffer(raw, np.uint8))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), doc, np.int64)), pa.array(np.full(len(at), content, np.int64)),
-                     pa.array(at.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
-                    ["doc", "content", "at", "anchor", "around", "after", "before"])
+                for at, *hashes in anchors_by_part(np.frombuffer(raw, np.uint8)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), doc, np.int64)), pa.array(np.full(len(at), content, np.int64)),
+                         pa.array(at.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
+                        ["doc", "content", "at", "anchor", "around", "after", "before"])
 
     rows = texts.mapInArrow(found, "doc long, content long, at int, anchor long, around long, after long, before long")
     same = Window.partitionBy("anchor", "around", "after", "before")

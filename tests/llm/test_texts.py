@@ -138,6 +138,15 @@ def test_repeated_strings(docs, texts, monkeypatch, sorted_together):
     assert Counter((r.doc_id, bytes(r.kept)) for r in cut) == expected
 
 
+def test_anchors_of_long_texts():
+    for letters in (2, 26):
+        text = np.random.default_rng(letters).integers(97, 97 + letters, 9001).astype(np.uint8)
+        whole = suffixes.anchors(text)
+        for size in (1000, 9000):
+            parts = [np.concatenate(column) for column in zip(*suffixes.anchors_by_part(text, size))]
+            assert all((a == b).all() for a, b in zip(parts[:3], whole[:3], strict=True))
+
+
 def test_suffix_order():
     rng = random.Random(3)
     for _ in range(100):
