@@ -21,6 +21,10 @@ RULES = (
 )
 #: Longest piece of a name that is looked up as a word.
 LONGEST_WORD = 20
+#: Words in paths count from this length on; shorter ones are mostly language codes.
+SHORTEST_PATH_WORD = 3
+#: The word list counts as at least this large, so that an unknown word is not cut into its letters.
+LEAST_TOTAL = 100
 SMOOTHING = 1.0
 
 
@@ -59,22 +63,45 @@ def segment(name: str, cost: dict[str, float], total: float) -> list[str]:
     return words[::-1]
 
 
+def split_name(name: str, count: dict[str, int], elsewhere: dict[str, int], total: float) -> list[str]:
+    """The words of ``name``, whose own frequency is the one ``elsewhere``.
+
+    Its parts are split in the same way, so a word has the same parts alone and in a longer name.
+    """
+    cost = {word: math.log(total / n) for word, n in (count | {name: elsewhere.get(name, 0)}).items() if n}
+    words = segment(name, cost, total)
+    return words if len(words) == 1 else [part for word in words for part in split_name(word, count, elsewhere, total)]
+
+
+def word_list(hosts: DataFrame, paths: DataFrame) -> DataFrame:
+    """(word, n, elsewhere) from ``hosts`` (label, name) and ``paths`` (host, word), however many pages these have.
+
+    A name counts once for each label that holds it, and a path's word once for each host.
+    ``elsewhere`` leaves out one label: what a name says of itself does not show that it is
+    a word, on however many subdomains it stands.
+    """
+    named = hosts.distinct().groupBy(F.col("name").alias("word")).agg(F.count(F.lit(1)).alias("n"), F.lit(1).alias("own"))
+    used = paths.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("own"))
+    return named.union(used).where(F.length("word") > 1).groupBy("word").agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.sum("own")).alias("elsewhere"))
+
+
 def name_words(names: DataFrame, words: DataFrame) -> DataFrame:
-    """(name, words) for each distinct ``name``, given ``words`` (word, n).
+    """(name, words) for each distinct ``name``, given ``words`` (word, n, elsewhere).
 
     Only the frequencies of a name's own parts are brought to it, so the word list may have
     any size.
     """
-    total = float(words.agg(F.sum("n")).first()[0] or 0) + 1
+    total = float(max(words.agg(F.sum("n")).first()[0] or 0, LEAST_TOTAL))
     spots = F.expr(f"""flatten(transform(sequence(1, length(name)), a ->
         transform(sequence(1, least({LONGEST_WORD}, length(name) - a + 1)), n -> substring(name, a, n))))""")
     parts = names.where("name != ''").select("name", F.explode(F.array_distinct(spots)).alias("word"))
-    known = parts.join(words, "word").groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    known = parts.join(words, "word").groupBy("name").agg(F.collect_list(F.struct("word", "n", "elsewhere")).alias("known"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [segment(row["name"], {k["word"]: math.log(total / k["n"]) for k in row["known"] or ()}, total)
-                     for row in batch.to_pylist()]
+            found = [split_name(row["name"], {k["word"]: k["n"] for k in row["known"] or ()},
+                                {k["word"]: k["elsewhere"] for k in row["known"] or ()}, total) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["name", "words"])
 
     return names.where("name != ''").join(known, "name", "left").select("name", "known").mapInArrow(task, "name string, words array<string>")
@@ -84,20 +111,24 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, page_
     """(page_id, host, path, rule, verdict, block_score) for every address.
 
     Where no rule fits, multinomial naive Bayes decides on the words of host and path.  It
-    learns from the addresses that the rules judge, and names that are written apart in some
-    addresses teach how to split those that are joined.  ``block_score`` is its log-odds for
+    learns from the addresses that the rules judge, and words that other names and paths hold
+    teach how to split names that are joined.  ``block_score`` is its log-odds for
     blocking; a tie, or an address without words, is allowed.  A missing address has empty
     host and path.  Repeated rows are judged alike.
     """
     parsed = pages.select(F.col(page_id).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
     parsed = parsed.withColumn("found", first_rule(rules)).select("*", "found.rule", F.col("found.verdict").alias("ruled")).drop("found")
     # identical hosts are split once; the last part of a host is its public suffix
-    names = F.filter(F.split(F.regexp_replace("host", r"\.?[^.]*$", ""), r"[^\p{L}]+"), lambda w: w != "")
+    labels = F.regexp_replace("host", r"\.?[^.]*$", "")
+    names = F.filter(F.split(labels, r"[^\p{L}]+"), lambda w: w != "")
     tokens = F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda w: w != "")
-    hosts = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    pieces = hosts.select("host", "pages", F.explode(names).alias("name"))
-    words = pieces.groupBy(F.col("name").alias("word")).agg(F.sum("pages").alias("n"))
-    split = name_words(pieces.select("name").distinct(), words.where(F.length("word") > 1))
+    hosts = parsed.select("host").distinct()
+    pieces = hosts.select("host", F.explode(names).alias("name"))
+    apart = hosts.select(F.explode(F.split(labels, r"\.")).alias("label")).select(
+        "label", F.explode(F.split("label", r"[^\p{L}]+")).alias("name"))
+    # a site's paths often repeat its own name
+    used = parsed.select("host", F.explode(F.array_except(tokens, names)).alias("word")).where(F.length("word") >= SHORTEST_PATH_WORD)
+    split = name_words(pieces.select("name").distinct(), word_list(apart, used))
     host_words = pieces.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
     # a path's words count per distinct combination of host, words and verdict, not per page
     kinds = parsed.select("host", F.array_sort(tokens).alias("tokens"), "ruled").groupBy("host", "tokens", "ruled").agg(

@@ -49,3 +49,20 @@ def test_classifier_follows_the_rules(spark):
     pages += [(k, f"http://x.{'bets' if k % 2 else 'books'}.com/a") for k in range(40, 60)] + [(99, "http://freebets.org/a"), (98, "http://oldbooks.org/a")]
     found = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()}
     assert (found[99], found[98]) == ("block", "allow")
+
+
+def test_joined_names_with_many_pages_are_split(spark):
+    rules = (("block", "bets.com", "/"), ("allow", "books.com", "/"))
+    pages = [f"http://free-bets.com/{k}" for k in range(20)] + [f"http://old-books.com/{k}" for k in range(20)]
+    pages += [f"http://x.{'bets' if k % 2 else 'books'}.com/rare-maps" for k in range(20)]
+    joined = {"freebets.org": "block", "m.freebets.org": "block", "freebets.net": "block", "oldbooks.org": "allow"}
+    pages += [f"http://{host}/freebets/{k}" for host in joined for k in range(50) if "bets" in host] + ["http://oldbooks.org/a"] * 50
+    rows = spark.createDataFrame([(k, url) for k, url in enumerate(pages)], "page_id long, url string")
+    assert {(r.host, r.verdict) for r in urls.judge(rows, rules).collect() if r.host in joined} == set(joined.items())
+
+
+def test_words_of_paths_split_names(spark):
+    hosts = spark.createDataFrame([("raremaps", "raremaps"), ("old-maps", "old"), ("old-maps", "maps")], "label string, name string")
+    paths = spark.createDataFrame([("a.org", "rare"), ("b.org", "rare")], "host string, word string")
+    found = urls.name_words(hosts.select("name").distinct(), urls.word_list(hosts, paths)).collect()
+    assert {r.name: r.words for r in found} == {"raremaps": ["rare", "maps"], "old": ["old"], "maps": ["maps"]}
