@@ -74,7 +74,10 @@ def minhash_tokens(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, digest, tokens) of each text that has words; equal word sequences have equal digests."""
+    """(doc_id, digest, tokens, content) of each text that has words.
+
+    Equal word sequences have equal digests, and only equal texts the same ``content``.
+    """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -84,13 +87,13 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
                 flat = words.values.to_numpy()[starts[0] : starts[-1]].view(np.uint64)
                 signed = minhash_tokens(*shingle_hashes(flat, starts - starts[0], size))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([s.tobytes() for s in signed], pa.binary())],
-                    ["doc_id", "digest", "tokens"])
+                    [part.column(0), part.column(1), pa.array([s.tobytes() for s in signed], pa.binary()), part.column(3)],
+                    ["doc_id", "digest", "tokens", "content"])
 
-    rows = docs.select("doc_id", words_of("text").alias("words")).where("size(words) > 0")
+    rows = docs.select("doc_id", words_of("text").alias("words"), F.sha2("text", 256).alias("content")).where("size(words) > 0")
     rows = rows.select("doc_id", F.sha2(F.array_join("words", " "), 256).alias("digest"),
-                       F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    return rows.mapInArrow(tokens, "doc_id long, digest string, tokens binary")
+                       F.transform("words", lambda w: F.xxhash64(w)).alias("words"), "content")
+    return rows.mapInArrow(tokens, "doc_id long, digest string, tokens binary, content string")
 
 
 def _leaves(classes: DataFrame, runs: int) -> DataFrame:
@@ -166,17 +169,19 @@ def _exact(jaccard: float, size: int, group: pa.Table) -> pa.RecordBatch | None:
 
 def near_texts(docs: DataFrame, jaccard: float = JACCARD, size: int = WORDS, doc_id: str = "doc_id",
                text: str = "text") -> DataFrame:
-    """(doc_id, digest, least, n_links, class_id) for each document.
+    """(doc_id, content, n_links, class_id, kept) for each document.
 
     Two documents are linked if the sets of their ``size``-word n-grams have at least this
-    Jaccard similarity.  ``class_id`` is the smallest identifier that links reach, and
-    ``least`` the smallest one with the same words.  Texts with the same words are compared
-    once and counted as often as they occur.  A text of fewer words has one n-gram.  Texts
-    without words, or missing ones, are linked to nothing and have no digest.
+    Jaccard similarity.  ``class_id`` is the smallest identifier that links reach.  The text
+    that has it is ``kept``; if several have, or all identifiers are missing, it is the one
+    with the smallest digest ``content``.  Texts with the same words are compared once and
+    counted as often as they occur.  A text of fewer words has one n-gram.  Texts without
+    words, or missing ones, are linked to nothing and kept.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(_signed(docs, size), "min-hashes")
-    classes = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"),
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    classes = stored(signed.groupBy("digest").agg(F.min(place).alias("least"), F.count(F.lit(1)).alias("copies"),
                                                   F.first("tokens").alias("tokens"))
                      .withColumn("row", F.monotonically_increasing_id()), "word-sequences")
     met = meetings(_leaves(classes, runs_needed(jaccard)), "bucket", "row", BLOCK)
@@ -188,30 +193,33 @@ def near_texts(docs: DataFrame, jaccard: float = JACCARD, size: int = WORDS, doc
     texts = docs.withColumn("words", words_of("text")).where("size(words) > 0").select(
         "doc_id", F.sha2(F.array_join("words", " "), 256).alias("digest"), F.array_join("words", "\x00").alias("words"))
     # repeated rows have the same identifier; one of them stands for all
-    texts = texts.join(wanted, "digest").where("doc_id <=> least").dropDuplicates(["digest"]).select("row", "copies", "words")
+    texts = texts.join(wanted, "digest").where("doc_id <=> least.doc_id").dropDuplicates(["digest"]).select("row", "copies", "words")
     met = meetings(groups, "root", "row", BLOCK).withColumnRenamed("root", "bucket").join(texts, "row")
     found = by_group(met, ["bucket", "i", "j"], lambda group: _exact(jaccard, size, group), LINKS)
     linked = linked_groups(classes.select("row", "least", "copies"), found)
-    linked = classes.select("row", "digest", "least").join(linked, "row").select("digest", "least", "n_links", "component_id")
-    with_words = signed.select("doc_id", "digest").join(linked, "digest").select(
-        "doc_id", "digest", "least", "n_links", F.col("component_id").alias("class_id"))
+    linked = classes.select("row", "digest").join(linked, "row").select("digest", "n_links", F.col("component_id").alias("first"))
+    with_words = signed.select("doc_id", "digest", "content").join(linked, "digest").select(
+        "doc_id", "content", "n_links", F.col("first.doc_id").alias("class_id"),
+        F.expr("doc_id <=> first.doc_id and content = first.content").alias("kept"))
     without = docs.where(F.size(words_of("text")) == 0).select(
-        "doc_id", F.lit(None).cast("string").alias("digest"), F.col("doc_id").alias("least"), F.lit(0).cast("long").alias("n_links"),
-        F.col("doc_id").alias("class_id"))
+        "doc_id", F.sha2("text", 256).alias("content"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("class_id"),
+        F.lit(True).alias("kept"))
     return with_words.union(without)
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the smallest identifier of each group of linked texts; texts without words all stay.
+    """``docs`` with one text of each group of linked ones, as ``near_texts`` keeps it; texts without words all stay.
 
-    Repeated rows count as one document and stay together.
+    Repeated rows count as one document and stay together.  Other texts that share an
+    identifier, or have none, are told apart.
     """
-    near = near_texts(docs, doc_id=doc_id, text=text)
-    dropped = near.where("not (doc_id <=> class_id)").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("__dropped")), "left_anti")
+    dropped = near_texts(docs, doc_id=doc_id, text=text).where("not kept").select(
+        F.col("doc_id").alias("__dropped"), F.col("content").alias("__content")).distinct()
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("__dropped")) & (F.sha2(F.col(text), 256) == F.col("__content"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document, the number of others it is linked to, and whether it stays."""
     near = near_texts(table(spark, root, "documents"))
-    return near.select("doc_id", "class_id", "n_links", F.expr("doc_id <=> class_id").alias("kept"))
+    return near.select("doc_id", "class_id", "n_links", "kept")

@@ -125,6 +125,18 @@ def test_near_copies(docs, texts):
     assert Counter((r.doc_id, r.n_links) for r in shingles.near_texts(docs).collect()) == expected
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    first, second, third, fourth = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    stay = [(1, first), (None, second), (None, ""), (None, None), (7, third), (7, third), (7, "")]
+    go = [(None, first + " x"), (7, first + " y")]
+    unnamed = [(None, fourth), (None, fourth + " x"), (None, fourth.replace(" ", "  "))]
+    shared = [(8, "e " + fourth[::-1]), (8, fourth[::-1])]
+    rows = spark.createDataFrame(stay + go + unnamed + shared, "doc_id long, text string")
+    left = Counter((r.doc_id, r.text) for r in shingles.drop_near_copies(rows).collect())
+    assert [sum(left[row] for row in group) for group in (unnamed, shared)] == [1, 1]
+    assert left - Counter(unnamed + shared) == Counter(stay)
+
+
 @pytest.mark.parametrize("sorted_together", [suffixes.BLOCK, 1])
 def test_repeated_strings(docs, texts, monkeypatch, sorted_together):
     monkeypatch.setattr(suffixes, "BLOCK", sorted_together)  # with 1, every open anchor counts as common
