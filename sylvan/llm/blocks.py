@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +14,24 @@ from pyspark.sql import functions as F
 from .store import stored
 
 
+def samples_needed(alike: float, marks: int, size: int, recall: float) -> int:
+    """Samples of ``size`` marks until two rows agree in a whole one with the chance ``recall``.
+
+    Each of a row's ``marks`` is equal with the chance ``alike``.  All samples are drawn from
+    the same marks, so rows that happen to share few of them agree in few samples.
+    """
+    shared = [math.comb(marks, k) * alike**k * (1 - alike) ** (marks - k) for k in range(marks + 1)]
+    missed = [1 - math.comb(k, size) / math.comb(marks, size) for k in range(marks + 1)]
+
+    def enough(samples: int) -> bool:
+        return sum(p * m**samples for p, m in zip(shared, missed)) <= 1 - recall
+
+    most = 1
+    while not enough(most):
+        most *= 2
+    return bisect_left(range(most + 1), True, lo=most // 2, key=enough)
+
+
 def meetings(rows: DataFrame, key: str, row: str, size: int) -> DataFrame:
     """(row, key, i, j) for every pair of blocks in which a row meets others of its key.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import LINKS, by_group, compare, linked_groups, meetings
+from .blocks import LINKS, by_group, compare, linked_groups, meetings, samples_needed
 from .store import stored, table
 
 COSINE = 0.98
@@ -33,11 +33,10 @@ def rotation(size: int, bits: int) -> np.ndarray:
     return (q * np.sign(np.diag(r)))[:size]
 
 
-def table_plan(largest: int, cosine: float) -> tuple[int, int]:
-    """Code bits that make up a bucket, and number of tables, for a label with ``largest`` vectors."""
-    same = 1 - math.acos(cosine) / math.pi
-    bits = max(0, math.ceil(math.log2(max(largest, 1) / BLOCK)))
-    return bits, 1 if not bits else math.ceil(math.log(1 - RECALL) / math.log(1 - same**bits))
+@lru_cache(maxsize=64)
+def tables_needed(bits: int, cosine: float) -> int:
+    """Number of tables whose buckets are made up of so many code bits."""
+    return samples_needed(1 - math.acos(cosine) / math.pi, CODE_BITS, bits, RECALL)
 
 
 def encoded(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,6 +78,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
     nothing, as are those without a label and those of another length.  Equal vectors are
     compared once and counted as often as they occur.  Repeated rows are vectors of their
     own.  A row without identifier reaches the smallest identifier that its group has.
+    All pairs of a label with up to ``BLOCK`` distinct vectors are compared; in a larger one,
+    those that share a bucket, which ``RECALL`` of the pairs at the lowest linked cosine do.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"),
                           F.transform(F.col(embedding), lambda x: x.cast("double")).alias("vector"))
@@ -88,19 +89,24 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
     distinct = stored(rows.where("vector is not null").groupBy("label", "vector").agg(
         F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"))
         .withColumn("row", F.monotonically_increasing_id()), "distinct-vectors")
-    largest = distinct.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
-    bits, tables = table_plan(largest, cosine)
+    sized = distinct.select("row", "vector", "label", F.size("vector").alias("size"))
+    # few labels can be this large, whatever the number of vectors
+    large = sized.groupBy("label", "size").count().where(F.col("count") > BLOCK).select(
+        "label", "size", F.ceil(F.log2(F.col("count") / BLOCK)).cast("int").alias("bits"))
+    sized = sized.join(F.broadcast(large), ["label", "size"], "left").select("row", "vector", F.coalesce("bits", F.lit(0)).alias("bits"))
 
     def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors_, codes = batch.column(1).to_pylist(), np.zeros((batch.num_rows, tables), np.int64)
-            sizes = np.array([len(v) for v in vectors_])
-            for size in np.unique(sizes):
-                same = np.flatnonzero(sizes == size)
-                codes[same] = bucket_codes(normalised([vectors_[k] for k in same]), bits, tables)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(codes), pa.list_(pa.int64()))], ["row", "codes"])
-
-    codes = stored(distinct.select("row", "vector").mapInArrow(with_codes, "row long, codes array<long>"), "vector-codes")
+            vectors_, codes = batch.column(1).to_pylist(), [np.zeros(1, np.int64)] * batch.num_rows
+            kinds = np.array([(len(v), bits) for v, bits in zip(vectors_, batch.column(2).to_pylist())]).reshape(-1, 2)
+            for size, bits in np.unique(kinds[kinds[:, 1] > 0], axis=0).tolist():
+                same = np.flatnonzero((kinds == (size, bits)).all(axis=1))
+                found = bucket_codes(normalised([vectors_[k] for k in same]), bits, tables_needed(bits, cosine))
+                for k, own in zip(same, found):
+                    codes[k] = own
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.list_(pa.int64()))], ["row", "codes"])
+
+    codes = stored(sized.mapInArrow(with_codes, "row long, codes array<long>"), "vector-codes")
     keys = codes.join(distinct.select("row", "label", F.size("vector").alias("size")), "row").select(
         "row", "label", "size", F.posexplode("codes").alias("table", "code"))
     keys = keys.select("row", F.struct("label", "size", "table", "code").alias("bucket"))
@@ -135,7 +141,7 @@ def bucket_codes(unit: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """For each vector and table, ``bits`` of its code as a number."""
     positive, draw = encoded(unit)[1] > 0, np.random.default_rng(21)
     picks = [draw.choice(positive.shape[1], bits, replace=False) for _ in range(tables)]
-    return np.stack([positive[:, p] @ (1 << np.arange(bits)) if bits else np.zeros(len(unit), np.int64) for p in picks], axis=1)
+    return np.stack([positive[:, p] @ (1 << np.arange(bits)) for p in picks], axis=1)
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

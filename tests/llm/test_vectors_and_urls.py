@@ -27,6 +27,20 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k in range(401, 407))
 
 
+def test_small_labels_are_exact_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    rng = np.random.default_rng(3)
+    small = rng.standard_normal((60, 1, 32)) + 0.13 * rng.standard_normal((60, 40, 32))
+    rows = [(v.tolist(), label) for label, group in enumerate(small) for v in group]
+    rows += [(v.tolist(), 60) for v in rng.standard_normal((2000, 32))]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    unit = small / np.linalg.norm(small, axis=2, keepdims=True)
+    expected = (unit @ unit.transpose(0, 2, 1) >= vectors.COSINE).sum(axis=2).ravel() - 1
+    found = {r.vec_id: r.n_links for r in vectors.near_vectors(table).collect()}
+    assert expected.sum() > 20000
+    assert [found[k] for k in range(len(expected))] == expected.tolist()
+
+
 def test_rules_and_odd_addresses(spark):
     rows = [(1, None), (2, "a?b://X.Example.COM/en/x?y#z"), (3, "http://net/es/"), (4, "HTTP://www.EXAMPLE.com/en/a"),
             (5, "x://xexample.com/en/"), (6, "//a"), (7, "http://a.org#/b"), (7, "http://a.org#/b")]
