@@ -9,7 +9,6 @@ then compared exactly, on their whole texts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import LINKS, by_group, compare, components, linked_groups, meetings
+from .blocks import LINKS, by_group, compare, components, linked_groups, meetings, samples_needed
 from .store import stored, table
 
 WORDS = 5
@@ -43,7 +42,7 @@ def words_of(text: str) -> Column:
 
 
 def runs_needed(jaccard: float) -> int:
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - jaccard**DEPTH))
+    return samples_needed(jaccard, TOKENS, DEPTH, RECALL)
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

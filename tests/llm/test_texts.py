@@ -125,6 +125,15 @@ def test_near_copies(docs, texts):
     assert Counter((r.doc_id, r.n_links) for r in shingles.near_texts(docs).collect()) == expected
 
 
+def test_runs_reach_the_stated_recall():
+    rng, missed = np.random.default_rng(4), 0
+    picks = [rng.choice(shingles.TOKENS, shingles.DEPTH, replace=False) for _ in range(shingles.runs_needed(0.8))]
+    for _ in range(20):
+        equal = rng.random((20000, shingles.TOKENS)) < 0.8
+        missed += (~np.any([equal[:, p].all(axis=1) for p in picks], axis=0)).sum()
+    assert missed <= (1 - shingles.RECALL) * 400000
+
+
 def test_near_copies_with_missing_and_repeated_ids(spark):
     first, second, third, fourth = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
     stay = [(1, first), (None, second), (None, ""), (None, None), (7, third), (7, third), (7, "")]
