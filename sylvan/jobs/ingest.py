@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
-from ..sources.tables import ingest_table, load_sites, table_path
+from ..sources.schemas import DELIVERED_TREE_MEASUREMENTS
+from ..sources.tables import finish_ingest, ingest_table, load_sites, read_table, table_path, unfinished_sites
 
 
 def store_folder(spark: SparkSession, root: str) -> str:
@@ -49,15 +49,23 @@ def ingest_soil_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_site_slice(spark: SparkSession, root: str, sites: Iterable[str] | None = None) -> DataFrame:
-    """The stored tree census rows of ``sites`` (all when None); the table is stored first if it is missing.
+    """The stored tree census rows of ``sites`` (all when None).
 
-    The site filter is a partition filter, so only the chosen sites' folders are read.
+    The table is stored first if that was never done or was stopped.  The site filter is a
+    partition filter, so only the chosen sites' folders are read.
     """
     path = f"{store_folder(spark, root)}/tree_measurements"
-    try:
-        return load_sites(spark, path, "tree_measurements", sites)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    ingest_tree_measurements(spark, root)
+    unfinished = unfinished_sites(spark, path)
+    if unfinished is None or not unfinished.isEmpty():
+        ingest_tree_measurements(spark, root)
     return load_sites(spark, path, "tree_measurements", sites)
+
+
+def finish_tree_ingest(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Complete a stopped ingest of the tree census in ``store``; one row per site with what was found."""
+    return finish_ingest(spark, table_path(root, "tree_measurements"), "tree_measurements", store)
+
+
+def stack_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered census files (CSV) of a folder as one table, whatever the order and number of their columns."""
+    return read_table(spark, folder, "tree_measurements", "csv", DELIVERED_TREE_MEASUREMENTS)

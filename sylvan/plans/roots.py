@@ -30,19 +30,18 @@ def root_samples(masses: DataFrame, cores: DataFrame) -> DataFrame:
     """Mass rows with year, core area and the mass split into live, dead and unknown columns.
 
     The class matching the status gets ``dryMass`` (NULL stays NULL), the other two 0.
-    A mass row without a core record fails the job when its area is read.
+    A mass row without a core record fails the job, whatever is read of the result.
     """
     lookup = root_core_lookup(cores).select(
-        *SAMPLE_KEYS, F.col("row_id").alias("_core_row"), F.col("rootSampleArea").alias("_area"))
+        *SAMPLE_KEYS, F.lit(True).alias("_has_core"), F.col("rootSampleArea").alias("_area"))
     status, mass = F.col("rootStatus"), F.col("dryMass")
     cls = F.when(status == LIVE_ROOTS, F.lit("live")).when(status == DEAD_ROOTS, F.lit("dead")).otherwise(F.lit("unk"))
-    area = F.when(F.col("_core_row").isNull(),
-                  F.raise_error(F.concat(F.lit("root mass row without a core record: sample "),
-                                         F.coalesce(F.col("sampleID"), F.lit("NULL"))))
-                  ).otherwise(F.col("_area")).cast("double")
-    return (masses.join(lookup, on=SAMPLE_KEYS, how="left")
+    # a filter, as an unread column would be pruned with its check
+    missing = F.raise_error(F.concat(F.lit("root mass row without a core record: sample "), F.coalesce(F.col("sampleID"), F.lit("NULL"))))
+    checked = F.when(F.col("_has_core"), F.lit(True)).otherwise(missing.cast("boolean"))
+    return (masses.join(lookup, on=SAMPLE_KEYS, how="left").where(checked)
             .select("row_id", "siteID", "sampleID", "plotID", "collectDate",
-                    F.year("collectDate").alias("year"), area.alias("area"),
+                    F.year("collectDate").alias("year"), F.col("_area").cast("double").alias("area"),
                     *[F.when(cls == c, mass).otherwise(F.lit(0.0)).alias(f"{c}DryMass") for c in ("live", "dead", "unk")]))
 
 

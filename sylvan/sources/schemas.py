@@ -71,3 +71,6 @@ SCHEMAS: dict[str, StructType] = {
         ("bulkDensExclCoarseFrag", D), ("collectDate", DT),
     ),
 }
+
+# the columns that census deliveries have besides those that the carbon jobs read
+DELIVERED_TREE_MEASUREMENTS = StructType([*SCHEMAS["tree_measurements"].fields, *_schema(("remarks", S), ("publicationDate", TS)).fields])

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import from_csv_text, read_stored
+from ..sources.tables import csv_records, from_csv_text, read_stored
 
 #: Field data can arrive years late.  Spark would otherwise skip files a week older than the newest.
 ANY_AGE = "36500d"
@@ -29,21 +28,15 @@ def start_ingest(spark: SparkSession, source: str, name: str, target: str, check
     more batches, and then stops; otherwise it keeps watching the folder.
     """
     schema = SCHEMAS[name]
-    if fmt == "csv":
-        # read text as it is and convert it as the batch reader does
-        schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    if fmt == "csv":
-        # a file whose columns differ in name or order stops the stream instead of shifting values
-        reader = (reader.option("header", True).option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.load(source)
     if fmt == "csv":
-        rows = from_csv_text(rows, name)
+        rows = from_csv_text(csv_records(reader, source, schema), schema)
+    else:
+        rows = reader.schema(schema).format(fmt).load(source)
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy("siteID").outputMode("append"))

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sylvan.jobs import ingest, litter, streams, trees
 from sylvan.plans.litter import litter_trap_rates
-from sylvan.sources.tables import ingest_table, load_sites, read_source, table_path
+from sylvan.sources.tables import (
+    STARTED,
+    UnfinishedTable,
+    ingest_table,
+    load_sites,
+    note_ingest,
+    read_source,
+    table_path,
+    write_by_site,
+)
 from sylvan.streaming.ingest import read_ingested, start_ingest
 from sylvan.streaming.litter import current_rates, start_litter_rates
 
@@ -50,6 +61,38 @@ def test_ingest_rerun_and_single_site_replace(spark, scratch):
     assert load_sites(spark, path, "tree_measurements", ["kova"]).count() == 0
 
 
+def test_stopped_ingest_is_noticed_and_finished(spark, scratch):
+    root = table_folder("odd")
+    raw = read_source(spark, root, "tree_measurements")
+    delivered = rows(raw.toPandas())
+    sites = sorted(r.siteID for r in raw.select("siteID").distinct().collect() if r.siteID)
+    store = os.path.join(scratch, "store")
+    path = f"{store}/tree_measurements"
+    # what a stopped ingest can leave: one site whole, one in part, the others not at all
+    write_by_site(raw.where((F.col("siteID") == sites[0]) | (F.col("siteID") == sites[1]) & (F.col("row_id") % 2 == 0)), path)
+    with pytest.raises(UnfinishedTable):
+        load_sites(spark, path, "tree_measurements")
+    for states in ({sites[0]: "complete", sites[1]: "partial"}, dict.fromkeys(sites, "complete")):
+        found = ingest.finish_tree_ingest(spark, root, store).collect()
+        assert {r.siteID: r.found for r in found} == {r.siteID: states.get(r.siteID, "missing" if len(states) == 2 else "complete") for r in found}
+        assert all(r.n_stored == r.n_delivered for r in found)
+        assert rows(load_sites(spark, path, "tree_measurements").toPandas()) == delivered
+    # a later ingest of one site that stops leaves the other sites readable
+    note_ingest(raw.where(F.col("siteID") == sites[1]).select("siteID").distinct(), path, STARTED)
+    assert load_sites(spark, path, "tree_measurements", sites[:1]).count() > 0
+    with pytest.raises(UnfinishedTable):
+        load_sites(spark, path, "tree_measurements", sites[:2])
+
+
+def test_site_slice_after_a_stopped_ingest(spark, scratch):
+    raw = read_source(spark, table_folder("sf0.001"), "tree_measurements")
+    raw.write.parquet(os.path.join(scratch, "tree_measurements.parquet"))
+    path = f"{ingest.store_folder(spark, scratch)}/tree_measurements"
+    note_ingest(raw.select("siteID").distinct(), path, STARTED)
+    raw.limit(0).write.parquet(path)
+    assert ingest.load_site_slice(spark, scratch).count() == raw.count()
+
+
 def test_stream_ingest_resumes(spark, scratch):
     root = table_folder("odd")
     source = os.path.join(scratch, "arriving")
@@ -118,6 +161,21 @@ def test_csv_files_with_different_columns_are_read_by_name(spark, scratch):
     assert [r.setDate.strftime("%d %H:%M") for r in got] == ["08 14:30", "08 02:30", "08 00:00"]
 
 
+def test_csv_text_comes_back_unchanged(spark, scratch):
+    texts = ['say "hi"', "two\nlines", "two\r\nlines", " spaces ", "", None, "back\\slash\\", '"', "a,b", "007", "é\t", '""', "#", "\n"]
+    records = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "row_id long, plantStatus string").coalesce(1)
+    # made-up deliveries: one with the columns in another order, and one that lacks the text
+    for columns, name in ((["row_id", "plantStatus"], "a"), (["plantStatus", "row_id"], "b"), (["row_id"], "c")):
+        (records.select(*columns, F.lit("x").alias("labNote")).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/{name}"))
+    for name in "abc":
+        for file in os.listdir(f"{scratch}/{name}"):
+            if file.endswith(".csv"):
+                os.rename(f"{scratch}/{name}/{file}", f"{scratch}/{name}.csv")
+    got = Counter((r.row_id, r.plantStatus) for r in ingest.stack_delivered_files(spark, f"{scratch}/*.csv").collect())
+    assert got == Counter([*enumerate(texts)] * 2 + [(k, None) for k in range(len(texts))])
+
+
 def test_csv_stream_ingest_matches_batch_read(spark, scratch):
     root = table_folder("odd")
     raw = read_source(spark, root, "litter_mass")
