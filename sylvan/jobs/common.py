@@ -7,17 +7,31 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import ensure_shared_root
 from ..sources.tables import read_source, read_stored, table_path, write_by_site
 
-#: Folders of the results stored so far, by session, result, parameters and state of the input files.
-_stored: dict[tuple, str] = {}
+#: Folders and schemas of the results stored so far, by session, result, parameters and state of the input files.
+_stored: dict[tuple, tuple[str, StructType]] = {}
 
 
-def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read the named raw tables below ``root`` with their fixed schemas."""
-    return [read_source(spark, root, n) for n in names]
+def tables(spark: SparkSession, root: str, *names: str, sites: Iterable[str] | None = None,
+           plots: Iterable[str] | None = None) -> list[DataFrame]:
+    """Read the named raw tables below ``root`` with their fixed schemas.
+
+    ``sites`` and ``plots`` (exact ``siteID`` and ``plotID``, default all) restrict every
+    table that has such a column, right at the scan.
+    """
+    scope = [(column, list(chosen)) for column, chosen in (("siteID", sites), ("plotID", plots)) if chosen is not None]
+    found = []
+    for name in names:
+        df = read_source(spark, root, name)
+        for column, chosen in scope:
+            if column in df.columns:
+                df = df.where(F.col(column).isin(chosen))
+        found.append(df)
+    return found
 
 
 def input_state(spark: SparkSession, root: str, names: Iterable[str]) -> tuple:
@@ -37,9 +51,8 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame], name: str,
     written table also cuts the lineage: a lost executor does not recompute the job.
     """
     key = (spark.sparkContext.applicationId, name, root, repr(sorted(parameters.items())), *input_state(spark, root, inputs))
-    df = build()
     if key not in _stored:
-        path = f"{ensure_shared_root(spark)}/sylvan/{name}/{uuid.uuid4().hex}"
+        df, path = build(), f"{ensure_shared_root(spark)}/sylvan/{name}/{uuid.uuid4().hex}"
         write_by_site(df, path, only_present_sites=False)
-        _stored[key] = path
-    return read_stored(spark, _stored[key], df.schema)
+        _stored[key] = path, df.schema
+    return read_stored(spark, *_stored[key])

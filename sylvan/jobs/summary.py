@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import litter, roots, soil, summary, trees
-from .common import tables
-from .trees import stored_panel
+from ..plans import production, summary
+from ..plans.trees import plot_event_median_date
+from . import litter, roots, soil, trees
 
 
 def site_carbon_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly tree, litter, root and soil carbon per site."""
-    report = trees.tree_carbon_report(stored_panel(spark, root))
-    mass, traps = tables(spark, root, "litter_mass", "litter_traps")
-    annual = litter.annual_litterfall(litter.litterfall_daily(litter.litter_trap_rates(mass, traps)))
-    masses, cores = tables(spark, root, "root_masses", "root_cores")
-    yearly_roots = roots.root_carbon(roots.root_samples(masses, cores))
-    samples, bulk = tables(spark, root, "soil_samples", "soil_bulk")
-    pits = soil.soil_carbon(samples, bulk)
-    return summary.site_carbon_summary(report, annual, yearly_roots, pits)
+    """Yearly tree, litter, root and soil carbon per site, from the stored results of the four jobs."""
+    return summary.site_carbon_summary(trees.tree_carbon_report(spark, root), litter.annual_litterfall(spark, root),
+                                       roots.root_carbon(spark, root), soil.soil_carbon(spark, root))
 
 
 def site_carbon_change(spark: SparkSession, root: str) -> DataFrame:
     """Change of each carbon pool of a site against its previous year."""
     return summary.site_carbon_change(site_carbon_summary(spark, root))
+
+
+def plot_production(spark: SparkSession, root: str, sites: Iterable[str] | None = None,
+                    plots: Iterable[str] | None = None) -> DataFrame:
+    """Wood and litter production per plot and survey interval, for all or for chosen sites and plots.
+
+    The choice limits the tree job as well as the litter job.
+    """
+    scope = {name: list(chosen) for name, chosen in (("sites", sites), ("plots", plots)) if chosen is not None}
+    codes = [plot.split("_")[1] for plot in scope["plots"] if "_" in plot] if plots is not None else None
+    return production.plot_production(
+        trees.tree_carbon_report(spark, root, **scope), plot_event_median_date(trees.stored_census(spark, root, **scope)),
+        litter.litter_plot_daily(spark, root, codes, scope.get("sites")))
+
+
+def site_daily_fluxes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tree and litter carbon fluxes per site, for comparison with ecosystem models."""
+    return production.site_daily_fluxes(trees.stored_panel(spark, root), litter.litterfall_daily(spark, root))

@@ -1,7 +1,13 @@
-"""Tree jobs over a folder of raw tables."""
+"""Tree jobs over a folder of raw tables.
+
+Jobs with ``**scope`` take lists ``sites`` and ``plots`` (exact ``siteID`` and ``plotID``) and then
+read and repair only those, with the same rows for them as over the whole network.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import trees
@@ -11,23 +17,31 @@ CENSUS_TABLES = ("tree_measurements", "tree_tags", "plot_years", "diameter_fixes
 TREE_TABLES = (*CENSUS_TABLES, "allometry")
 
 
-def _census(spark: SparkSession, root: str) -> DataFrame:
-    return trees.tree_census(*tables(spark, root, *CENSUS_TABLES))
+def _census(spark: SparkSession, root: str, sites: Iterable[str] | None = None, plots: Iterable[str] | None = None) -> DataFrame:
+    measurements, tags, plot_years, fixes = tables(spark, root, *CENSUS_TABLES, sites=sites, plots=plots)
+    if plots is not None:  # tags name no plot
+        tags = tags.join(measurements, ["siteID", "individualID"], "left_semi")
+    return trees.tree_census(measurements, tags, plot_years, fixes)
+
+
+def _sorted(scope: dict[str, Iterable[str] | None]) -> dict[str, list[str]]:
+    return {name: sorted(chosen) for name, chosen in scope.items() if chosen is not None}
 
 
-def stored_census(spark: SparkSession, root: str) -> DataFrame:
+def stored_census(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """The census joined once; the panel reads it three times (selection, plot events, median dates)."""
-    return store_result(spark, lambda: _census(spark, root), "census", root, CENSUS_TABLES)
+    scope = _sorted(scope)
+    return store_result(spark, lambda: _census(spark, root, **scope), "census", root, CENSUS_TABLES, **scope)
 
 
-def _panel(spark: SparkSession, root: str, **kw) -> DataFrame:
+def _panel(spark: SparkSession, root: str, scope: dict | None = None, **kw) -> DataFrame:
     (allometry,) = tables(spark, root, "allometry")
-    return trees.tree_panel(stored_census(spark, root), allometry, **kw)
+    return trees.tree_panel(stored_census(spark, root, **scope or {}), allometry, **kw)
 
 
-def tree_census(spark: SparkSession, root: str) -> DataFrame:
+def tree_census(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Tower-plot measurements with taxon, first plot record and corrections."""
-    return _census(spark, root)
+    return _census(spark, root, **scope)
 
 
 def status_classes(spark: SparkSession, root: str, null_is_live: bool = False) -> DataFrame:
@@ -94,9 +108,9 @@ def zombie_audit(spark: SparkSession, root: str) -> DataFrame:
     return trees.zombie_audit(m)
 
 
-def visit_duration(spark: SparkSession, root: str) -> DataFrame:
+def visit_duration(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Filled visit dates and days since the previous event."""
-    return trees.visit_durations(stored_census(spark, root))
+    return trees.visit_durations(stored_census(spark, root, **scope))
 
 
 def allometric_biomass(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +119,14 @@ def allometric_biomass(spark: SparkSession, root: str) -> DataFrame:
     return trees.allometric_biomass(m, tags, allometry)
 
 
-def panel_single_pass(spark: SparkSession, root: str) -> DataFrame:
+def panel_single_pass(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """The dense panel after exactly one repair pass, without biomass."""
-    return trees.repaired_panel(stored_census(spark, root), passes=1)
+    return trees.repaired_panel(stored_census(spark, root, **scope), passes=1)
 
 
-def tree_panel(spark: SparkSession, root: str) -> DataFrame:
+def tree_panel(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Dense, repaired, flagged panel with biomass, stored per site for the carbon reports."""
-    return stored_panel(spark, root).select(*trees.PANEL_COLUMNS, "biomass")
+    return stored_panel(spark, root, **scope).select(*trees.PANEL_COLUMNS, "biomass")
 
 
 def tree_panel_fixed_passes(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -125,98 +139,99 @@ def tree_panel_reference_live(spark: SparkSession, root: str) -> DataFrame:
     return _panel(spark, root, null_is_live=True)
 
 
-def tree_counts_per_event(spark: SparkSession, root: str) -> DataFrame:
+def tree_counts_per_event(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Tree counts per plot and event."""
-    return trees.tree_counts_per_event(stored_panel(spark, root))
+    return trees.tree_counts_per_event(stored_panel(spark, root, **scope))
 
 
-def live_tree_carbon(spark: SparkSession, root: str) -> DataFrame:
+def live_tree_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Live tree carbon per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root), "live")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "live")
 
 
-def standing_dead_carbon(spark: SparkSession, root: str) -> DataFrame:
+def standing_dead_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Standing dead tree carbon per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root), "standing_dead")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "standing_dead")
 
 
-def growth_carbon(spark: SparkSession, root: str) -> DataFrame:
+def growth_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Carbon gained by surviving live trees per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root), "growth")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "growth")
 
 
-def ingrowth_carbon(spark: SparkSession, root: str) -> DataFrame:
+def ingrowth_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Carbon entering the live pool through new trees per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root), "ingrowth")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "ingrowth")
 
 
-def turnover_carbon(spark: SparkSession, root: str) -> DataFrame:
+def turnover_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Carbon lost from the live pool through death or disappearance per plot and event (kg C/m2)."""
-    return trees.carbon_flux(stored_panel(spark, root), "turnover")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "turnover")
 
 
-def removal_carbon(spark: SparkSession, root: str) -> DataFrame:
+def removal_carbon(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Daily carbon removal rate per plot and event (kg C/m2 per day)."""
-    return trees.carbon_flux(stored_panel(spark, root), "removal")
+    return trees.carbon_flux(stored_panel(spark, root, **scope), "removal")
 
 
-def live_tree_carbon_by_genus(spark: SparkSession, root: str) -> DataFrame:
+def live_tree_carbon_by_genus(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Live tree carbon per plot, event and genus."""
-    return trees.live_carbon_by_genus(stored_panel(spark, root))
+    return trees.live_carbon_by_genus(stored_panel(spark, root, **scope))
 
 
-def live_tree_carbon_yearly_area(spark: SparkSession, root: str) -> DataFrame:
+def live_tree_carbon_yearly_area(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Live tree carbon per plot and event over the area sampled in that year."""
     (plots,) = tables(spark, root, "plot_years")
-    return trees.live_carbon_yearly_area(stored_panel(spark, root), plots)
+    return trees.live_carbon_yearly_area(stored_panel(spark, root, **scope), plots)
 
 
-def turnover_detail(spark: SparkSession, root: str) -> DataFrame:
+def turnover_detail(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-tree turnover detail."""
-    return trees.turnover_detail(stored_panel(spark, root))
+    return trees.turnover_detail(stored_panel(spark, root, **scope))
 
 
-def growth_detail(spark: SparkSession, root: str) -> DataFrame:
+def growth_detail(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-tree growth detail."""
-    return trees.growth_detail(stored_panel(spark, root))
+    return trees.growth_detail(stored_panel(spark, root, **scope))
 
 
-def ingrowth_detail(spark: SparkSession, root: str) -> DataFrame:
+def ingrowth_detail(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-tree ingrowth detail."""
-    return trees.ingrowth_detail(stored_panel(spark, root))
+    return trees.ingrowth_detail(stored_panel(spark, root, **scope))
 
 
-def tree_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+def tree_growth_rates(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-tree diameter growth in cm per year between successive live events."""
-    return trees.tree_growth_rates(stored_panel(spark, root))
+    return trees.tree_growth_rates(stored_panel(spark, root, **scope))
 
 
-def tree_mortality_rates(spark: SparkSession, root: str) -> DataFrame:
+def tree_mortality_rates(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Annual tree mortality per plot and survey interval."""
-    return trees.tree_mortality_rates(stored_panel(spark, root), trees.plot_event_median_date(stored_census(spark, root)))
+    return trees.tree_mortality_rates(stored_panel(spark, root, **scope), trees.plot_event_median_date(stored_census(spark, root, **scope)))
 
 
-def diameter_error_candidates(spark: SparkSession, root: str, limit: float = 0.2) -> DataFrame:
+def diameter_error_candidates(spark: SparkSession, root: str, limit: float = 0.2, **scope: Iterable[str] | None) -> DataFrame:
     """Stem diameters that are likely entry errors."""
-    return trees.diameter_error_candidates(stored_census(spark, root), limit)
+    return trees.diameter_error_candidates(stored_census(spark, root, **scope), limit)
 
 
-def removal_detail(spark: SparkSession, root: str) -> DataFrame:
+def removal_detail(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-tree removal detail."""
-    return trees.removal_detail(stored_panel(spark, root))
+    return trees.removal_detail(stored_panel(spark, root, **scope))
 
 
-def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+def stored_panel(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """The repaired panel, computed once and read by every carbon report."""
-    return store_result(spark, lambda: trees.panel_for_reports(_panel(spark, root)), "panel", root, TREE_TABLES)
+    scope = _sorted(scope)
+    return store_result(spark, lambda: trees.panel_for_reports(_panel(spark, root, scope)), "panel", root, TREE_TABLES, **scope)
 
 
-def tree_carbon_balance(spark: SparkSession, root: str) -> DataFrame:
+def tree_carbon_balance(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Per-plot carbon balance check."""
-    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root)))
+    return trees.tree_carbon_balance(trees.plot_event_fluxes(stored_panel(spark, root, **scope)))
 
 
-def tree_carbon_report(spark: SparkSession, root: str) -> DataFrame:
+def tree_carbon_report(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """The tree job: stored panel, then per-plot and per-event stocks and fluxes, stored too."""
-    return store_result(spark, lambda: trees.tree_carbon_report(stored_panel(spark, root)), "tree_carbon_report", root,
-                        TREE_TABLES)
+    return store_result(spark, lambda: trees.tree_carbon_report(stored_panel(spark, root, **scope)), "tree_carbon_report", root,
+                        TREE_TABLES, **_sorted(scope))

@@ -55,16 +55,25 @@ def covered_day_range(t0: Column, last_k: Column, start: Column, end: Column) ->
     return lo, hi
 
 
-def expand_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Each interval row once per axis day it covers, with ``k`` and ``day`` added.
+def expand_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str], start: str, end: str,
+                     all_days: str | None = None) -> DataFrame:
+    """Each interval row once per axis day it covers, with ``k``, ``day`` and ``covered`` added.
 
-    ``bounds`` has one row per axis key (see ``spine_bounds``).
+    ``bounds`` has one row per axis key (see ``spine_bounds``).  A row whose ``all_days``
+    column is true is also returned once for every day of the axis, with ``covered`` false.
     """
     b = bounds.select(*keys, "t0", "last_k")
     lo, hi = covered_day_range(F.col("t0"), F.col("last_k"), F.col(start), F.col(end))
-    with_range = (intervals.join(b, on=list(keys), how="inner")
-                  .withColumn("_lo", lo).withColumn("_hi", hi)
-                  .where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))))
-    return (spread(with_range).withColumn("k", F.explode(F.sequence("_lo", "_hi")))
-            .withColumn("day", add_days("t0", "k"))
-            .drop("_lo", "_hi", "t0", "last_k"))
+    none = F.array().cast("array<int>")
+    with_range = intervals.join(b, on=list(keys), how="inner").withColumn("_lo", lo).withColumn("_hi", hi)
+    numbers = F.when(F.col("_lo") <= F.col("_hi"), F.sequence("_lo", "_hi")).otherwise(none)
+    extra = []
+    if all_days:  # numbers below 0 stand for the days of the whole axis
+        numbers = F.concat(numbers, F.when(F.col(all_days), F.sequence(-F.col("last_k") - 1, F.lit(-1))).otherwise(none))
+        extra = [all_days]
+    else:
+        with_range = with_range.where(F.col("_lo") <= F.col("_hi"))
+    k = F.when(F.col("_n") < 0, -F.col("_n") - 1).otherwise(F.col("_n"))
+    return (spread(with_range).withColumn("_n", F.explode(numbers))
+            .withColumn("k", k).withColumn("covered", F.col("_n") >= 0).withColumn("day", add_days("t0", "k"))
+            .drop("_lo", "_hi", "_n", "t0", "last_k", *extra))

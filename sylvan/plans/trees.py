@@ -384,6 +384,16 @@ def _metrics(null_is_live: bool) -> dict[str, tuple[Column, Column]]:
     }
 
 
+def daily_rates() -> dict[str, tuple[Column, Column]]:
+    """Per flux between two events: (qualifying rows, kg carbon per m2 and day)."""
+    found = {}
+    for name in ("growth", "ingrowth", "turnover", "removal"):
+        qualify, term = _metrics(False)[name]
+        rate = term if name == "removal" else safe_div(term, "duration")
+        found[name] = _not_zombie() & F.coalesce(qualify, F.lit(False)), F.lit(CARBON_FRACTION) * rate
+    return found
+
+
 def _not_zombie() -> Column:
     return F.col("zombie_flag") == F.lit(False)
 
