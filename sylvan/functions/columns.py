@@ -7,6 +7,8 @@ division by zero or by NULL is NULL, and NaN is treated as a missing value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,14 +33,26 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_live(status: Column | str, null_is_live: bool = False) -> Column:
-    """True when the status contains 'Live'; a NULL status is live only if ``null_is_live``."""
-    return F.coalesce(col(status).contains(LIVE_MARKER), F.lit(bool(null_is_live)))
+@dataclass(frozen=True)
+class StatusLabels:
+    """Which statuses count as live or dead: those that contain ``live``, and those equal to one of ``dead``."""
+
+    live: str = LIVE_MARKER
+    dead: tuple[str, ...] = DEAD_STATUSES
+    null_is_live: bool = False
+
+
+FIELD_LABELS = StatusLabels()
+
+
+def is_live(status: Column | str, labels: StatusLabels = FIELD_LABELS) -> Column:
+    """True when the status contains the live text; a NULL status is live only if ``labels`` say so."""
+    return F.coalesce(col(status).contains(labels.live), F.lit(labels.null_is_live))
 
 
-def is_dead(status: Column | str) -> Column:
+def is_dead(status: Column | str, labels: StatusLabels = FIELD_LABELS) -> Column:
     """True when the status is exactly one of the dead labels; never NULL."""
-    return F.coalesce(col(status).isin(*DEAD_STATUSES), F.lit(False))
+    return F.coalesce(col(status).isin(*labels.dead), F.lit(False))
 
 
 def taxon_word(name: Column | str, position: int) -> Column:

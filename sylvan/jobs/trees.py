@@ -6,11 +6,14 @@ read and repair only those, with the same rows for them as over the whole networ
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import trees
+from ..plans import trees, variants
+from ..sources.schemas import DELIVERED_TREE_MEASUREMENTS
+from ..sources.tables import read_table, table_path
 from .common import store_result, tables
 
 CENSUS_TABLES = ("tree_measurements", "tree_tags", "plot_years", "diameter_fixes")
@@ -235,3 +238,16 @@ def tree_carbon_report(spark: SparkSession, root: str, **scope: Iterable[str] |
     """The tree job: stored panel, then per-plot and per-event stocks and fluxes, stored too."""
     return store_result(spark, lambda: trees.tree_carbon_report(stored_panel(spark, root, **scope)), "tree_carbon_report", root,
                         TREE_TABLES, **_sorted(scope))
+
+
+def tree_carbon_release_changes(spark: SparkSession, root: str, cutoff: datetime = datetime(2022, 1, 1)) -> DataFrame:
+    """How the tree carbon of past surveys shifts between the data published before ``cutoff`` and all data."""
+    measurements = read_table(spark, table_path(root, "tree_measurements"), "tree_measurements", schema=DELIVERED_TREE_MEASUREMENTS)
+    tags, plots, fixes, allometry = tables(spark, root, "tree_tags", "plot_years", "diameter_fixes", "allometry")
+    return variants.release_changes(measurements, trees.tree_census(measurements, tags, plots, fixes), allometry, cutoff)
+
+
+def tree_carbon_assumptions(spark: SparkSession, root: str, sets: Sequence[variants.Variant] = variants.ASSUMPTIONS) -> DataFrame:
+    """The tree report under several carbon fractions and readings of the statuses."""
+    (allometry,) = tables(spark, root, "allometry")
+    return variants.variant_fluxes(stored_census(spark, root), allometry, sets).withColumnRenamed("variant", "assumption")

@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import REMOVED, STANDING_DEAD, interval_days, is_dead, is_live
+from ..functions.columns import FIELD_LABELS, REMOVED, STANDING_DEAD, StatusLabels, interval_days, is_dead, is_live
 
 Rule = Callable[[Column, Column, Column], Column]
 
@@ -87,63 +87,65 @@ def smooth_diameters(d: Column) -> Column:
 
 # Status rules -----------------------------------------------------------------------
 
-def revive_false_deaths(null_is_live: bool) -> Rule:
+def revive_false_deaths(labels: StatusLabels) -> Rule:
     """Dead followed by live becomes 'Live'."""
     def rule(s, x, i):
-        return F.when(~_last(s, i) & is_dead(x) & is_live(_next(s, i), null_is_live), F.lit(LIVE_LABEL)).otherwise(x)
+        return F.when(~_last(s, i) & is_dead(x, labels) & is_live(_next(s, i), labels), F.lit(LIVE_LABEL)).otherwise(x)
     return rule
 
 
-def fill_status_gap(null_is_live: bool, next_test: Callable[[Column], Column], label: str) -> Rule:
+def fill_status_gap(labels: StatusLabels, next_test: Callable[[Column], Column], label: str) -> Rule:
     """A missing status between a live row and a row passing ``next_test`` becomes ``label``."""
     def rule(s, x, i):
         p, n = _prev(s, i), _next(s, i)
-        cond = x.isNull() & p.isNotNull() & n.isNotNull() & is_live(p, null_is_live) & next_test(n)
+        cond = x.isNull() & p.isNotNull() & n.isNotNull() & is_live(p, labels) & next_test(n)
         return F.when(cond, F.lit(label)).otherwise(x)
     return rule
 
 
-def backfill_standing_dead(s: Column, x: Column, i: Column) -> Column:
+def backfill_standing_dead(labels: StatusLabels) -> Rule:
     """A missing or dead status before 'Standing dead' becomes 'Standing dead'."""
-    cond = F.coalesce(_next(s, i) == STANDING_DEAD, F.lit(False)) & (x.isNull() | is_dead(x))
-    return F.when(cond, F.lit(STANDING_DEAD)).otherwise(x)
+    def rule(s, x, i):
+        cond = F.coalesce(_next(s, i) == STANDING_DEAD, F.lit(False)) & (x.isNull() | is_dead(x, labels))
+        return F.when(cond, F.lit(STANDING_DEAD)).otherwise(x)
+    return rule
 
 
-def status_rules(null_is_live: bool) -> tuple[Rule, ...]:
+def status_rules(labels: StatusLabels) -> tuple[Rule, ...]:
     """Revive false deaths; fill a gap between live rows with 'Live', between live and dead with
     'Dead'; back-fill 'Standing dead'."""
-    return (revive_false_deaths(null_is_live),
-            fill_status_gap(null_is_live, lambda n: is_live(n, null_is_live), LIVE_LABEL),
-            fill_status_gap(null_is_live, is_dead, DEAD_LABEL),
-            backfill_standing_dead)
+    return (revive_false_deaths(labels),
+            fill_status_gap(labels, lambda n: is_live(n, labels), LIVE_LABEL),
+            fill_status_gap(labels, lambda n: is_dead(n, labels), DEAD_LABEL),
+            backfill_standing_dead(labels))
 
 
 # Transition flags -------------------------------------------------------------------
 
-def growth(s: Column, i: Column, null_is_live: bool) -> Column:
+def growth(s: Column, i: Column, labels: StatusLabels) -> Column:
     """Live at the previous event and at this one."""
-    return (i > 0) & is_live(_prev(s, i), null_is_live) & is_live(F.get(s, i), null_is_live)
+    return (i > 0) & is_live(_prev(s, i), labels) & is_live(F.get(s, i), labels)
 
 
-def ingrowth(s: Column, i: Column, null_is_live: bool) -> Column:
+def ingrowth(s: Column, i: Column, labels: StatusLabels) -> Column:
     """No status at the previous event, live at this one."""
-    return (i > 0) & _prev(s, i).isNull() & is_live(F.get(s, i), null_is_live)
+    return (i > 0) & _prev(s, i).isNull() & is_live(F.get(s, i), labels)
 
 
-def turnover(s: Column, i: Column, null_is_live: bool) -> Column:
+def turnover(s: Column, i: Column, labels: StatusLabels) -> Column:
     """Live at the previous event, dead or unrecorded at this one."""
     x = F.get(s, i)
-    return (i > 0) & is_live(_prev(s, i), null_is_live) & (is_dead(x) | x.isNull())
+    return (i > 0) & is_live(_prev(s, i), labels) & (is_dead(x, labels) | x.isNull())
 
 
-def removal(s: Column, i: Column, null_is_live: bool) -> Column:
+def removal(s: Column, i: Column, labels: StatusLabels) -> Column:
     """Live at the previous event and 'Removed' now; NULL when the status is missing."""
-    return F.when((i == 0) | ~is_live(_prev(s, i), null_is_live), F.lit(False)).otherwise(F.get(s, i) == REMOVED)
+    return F.when((i == 0) | ~is_live(_prev(s, i), labels), F.lit(False)).otherwise(F.get(s, i) == REMOVED)
 
 
-def zombie(s: Column, i: Column, null_is_live: bool) -> Column:
+def zombie(s: Column, i: Column, labels: StatusLabels) -> Column:
     """Live right after a dead status."""
-    return is_live(F.get(s, i), null_is_live) & is_dead(_prev(s, i))
+    return is_live(F.get(s, i), labels) & is_dead(_prev(s, i), labels)
 
 
 # Passes -----------------------------------------------------------------------------
@@ -154,7 +156,7 @@ def _chain(arr: Column, rules: tuple[Rule, ...], body: Callable[[Column], Column
     return let(rewrite(arr, rules[0]), lambda out: _chain(out, rules[1:], body))
 
 
-def repair_pass(s: Column, d: Column, null_is_live: bool = False) -> Column:
+def repair_pass(s: Column, d: Column, labels: StatusLabels = FIELD_LABELS) -> Column:
     """One ordered pass over status and diameter arrays; returns ``struct(s, d)``.
 
     Statuses first, then the three diameter rules, then a missing diameter takes the next
@@ -163,18 +165,18 @@ def repair_pass(s: Column, d: Column, null_is_live: bool = False) -> Column:
     """
     def diameters(s4: Column) -> Column:
         def from_next(d3, x, i):
-            return F.when(ingrowth(s4, i, null_is_live) & x.isNull() & ~_last(d3, i), _next(d3, i)).otherwise(x)
+            return F.when(ingrowth(s4, i, labels) & x.isNull() & ~_last(d3, i), _next(d3, i)).otherwise(x)
 
         def from_prev(d4, x, i):
-            return F.when(growth(s4, i, null_is_live) & x.isNull(), _prev(d4, i)).otherwise(x)
+            return F.when(growth(s4, i, labels) & x.isNull(), _prev(d4, i)).otherwise(x)
 
         d_fill = _chain(d, (clamp_decrease, interpolate_gap, carry_last, from_next, from_prev), lambda out: out)
         return F.struct(s4.alias("s"), d_fill.alias("d"))
 
-    return _chain(s, status_rules(null_is_live), diameters)
+    return _chain(s, status_rules(labels), diameters)
 
 
-def repair_fixed(s: Column, d: Column, passes: int, null_is_live: bool = False) -> Column:
+def repair_fixed(s: Column, d: Column, passes: int, labels: StatusLabels = FIELD_LABELS) -> Column:
     """``struct(s, d)`` after exactly ``passes`` passes, changed or not."""
     if passes < 0:
         raise ValueError("passes must be >= 0")
@@ -182,10 +184,10 @@ def repair_fixed(s: Column, d: Column, passes: int, null_is_live: bool = False)
     if passes == 0:
         return start
     return F.aggregate(F.sequence(F.lit(1), F.lit(passes)), start,
-                       lambda acc, _: repair_pass(acc["s"], acc["d"], null_is_live))
+                       lambda acc, _: repair_pass(acc["s"], acc["d"], labels))
 
 
-def repair_until_stable(s: Column, d: Column, null_is_live: bool = False, passes_per_event: int = 4) -> Column:
+def repair_until_stable(s: Column, d: Column, labels: StatusLabels = FIELD_LABELS, passes_per_event: int = 4) -> Column:
     """Repeat the pass until it changes nothing; returns ``struct(s, d, done)``.
 
     At most ``passes_per_event * events + 1`` passes run; ``done`` is false when the last of
@@ -195,7 +197,7 @@ def repair_until_stable(s: Column, d: Column, null_is_live: bool = False, passes
     limit = F.lit(passes_per_event) * F.size(s) + F.lit(1)
 
     def step(acc: Column, _: Column) -> Column:
-        advanced = let(repair_pass(acc["s"], acc["d"], null_is_live), lambda new: F.struct(
+        advanced = let(repair_pass(acc["s"], acc["d"], labels), lambda new: F.struct(
             new["s"].alias("s"), new["d"].alias("d"),
             (new["s"].eqNullSafe(acc["s"]) & new["d"].eqNullSafe(acc["d"])).alias("done")))
         return F.when(acc["done"], acc).otherwise(advanced)
@@ -227,7 +229,7 @@ def days_since_previous(dates: Column) -> Column:
 
 
 def explode_repaired(df: DataFrame, keys: list[str], repaired: Column, passes: int | None,
-                     null_is_live: bool = False, hist: str = "hist") -> DataFrame:
+                     labels: StatusLabels = FIELD_LABELS, hist: str = "hist") -> DataFrame:
     """One row per tree and event from the histories and their repaired arrays.
 
     ``repaired`` is a ``struct(s, d)`` column over ``df``'s history column.  Adds the carried
@@ -250,10 +252,10 @@ def explode_repaired(df: DataFrame, keys: list[str], repaired: Column, passes: i
         F.get(st, i).alias("plantStatus"),
         F.get("_d", i).alias("stemDiameter"),
         *[F.get(f"_{name}", i).alias(name) for name in CARRIED],
-        turnover(st, i, null_is_live).alias("turnover_flag"),
-        growth(st, i, null_is_live).alias("growth_status"),
-        ingrowth(st, i, null_is_live).alias("ingrowth_status"),
-        removal(st, i, null_is_live).alias("removal_flag"),
+        turnover(st, i, labels).alias("turnover_flag"),
+        growth(st, i, labels).alias("growth_status"),
+        ingrowth(st, i, labels).alias("ingrowth_status"),
+        removal(st, i, labels).alias("removal_flag"),
         (F.get(st, i) == STANDING_DEAD).alias("standing_dead_flag"),
-        zombie(st, i, null_is_live).alias("zombie_flag"),
+        zombie(st, i, labels).alias("zombie_flag"),
         interval_days(F.get(dates, i - 1), F.get(dates, i)).alias("duration"))

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import (
     CARBON_FRACTION,
     DEAD_STATUSES,
+    FIELD_LABELS,
+    StatusLabels,
     as_timestamp,
     interval_days,
     is_dead,
@@ -72,7 +74,7 @@ PANEL_COLUMNS = [
 def status_classes(measurements: DataFrame, null_is_live: bool = False) -> DataFrame:
     """Each measurement's status classified as live and/or dead (never NULL)."""
     return measurements.select("row_id", "plantStatus",
-                               is_live("plantStatus", null_is_live).alias("is_live"),
+                               is_live("plantStatus", StatusLabels(null_is_live=null_is_live)).alias("is_live"),
                                is_dead("plantStatus").alias("is_dead"))
 
 
@@ -109,13 +111,14 @@ def tree_census(measurements: DataFrame, tags: DataFrame, plots: DataFrame, fixe
     """
     taxa = tree_taxa(tags).select(F.col("row_id").alias("tag_row_id"), "siteID", "individualID", "GENUS", "SPECIES")
     towers = plot_area_first(plots).where(F.col("plotType") == TOWER).drop("row_id")
+    published = [c for c in measurements.columns if c == "publicationDate"]  # only where releases are compared
     m = measurements.select("row_id", "siteID", "plotID", "individualID", "eventID", "date", "stemDiameter",
-                            "plantStatus", "measurementHeight")
+                            "plantStatus", "measurementHeight", *published)
     joined = m.join(taxa, on=["siteID", "individualID"], how="inner").join(towers, on=PLOT, how="inner")
     fixed = apply_diameter_fixes(joined, fixes).drop("corrected")
     return fixed.select("row_id", "tag_row_id", "siteID", "plotID", "individualID", "eventID", "date",
                         "stemDiameter", "plantStatus", "measurementHeight", "GENUS", "SPECIES",
-                        "totalSampledAreaTrees", "plotType", F.year("date").alias("year"))
+                        "totalSampledAreaTrees", "plotType", F.year("date").alias("year"), *published)
 
 
 def plot_event_median_date(census: DataFrame) -> DataFrame:
@@ -168,25 +171,25 @@ def _element(src: Column, med_date: Column, event: Column, fields: Sequence[str]
     return F.struct(*parts)
 
 
-def tree_histories(selected: DataFrame) -> DataFrame:
-    """One row per tree with ``obs``: its selected rows as structs sorted by eventID."""
+def tree_histories(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per tree (and ``by``) with ``obs``: its selected rows as structs sorted by eventID."""
     fields = [c for c in ("plantStatus", "stemDiameter", "GENUS", "SPECIES", "totalSampledAreaTrees",
                           "measurementHeight", "date") if c in selected.columns]
-    return (selected.groupBy(*TREE)
+    return (selected.groupBy(*TREE, *by)
             .agg(F.array_sort(F.collect_list(F.struct("eventID", *fields))).alias("obs")))
 
 
-def plot_events(selected: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def plot_events(selected: DataFrame, medians: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row per plot with ``events``: its distinct selected events (and median dates), sorted."""
-    ev = selected.select(*PLOT_EVENT).distinct()
+    ev = selected.select(*PLOT_EVENT, *by).distinct()
     if medians is not None:
         ev = ev.join(medians.select(*PLOT_EVENT, "median_date"), on=PLOT_EVENT, how="left")
     else:
         ev = ev.withColumn("median_date", F.lit(None).cast("timestamp_ntz"))
-    return ev.groupBy(*PLOT).agg(F.array_sort(F.collect_list(F.struct("eventID", "median_date"))).alias("events"))
+    return ev.groupBy(*PLOT, *by).agg(F.array_sort(F.collect_list(F.struct("eventID", "median_date"))).alias("events"))
 
 
-def densify(histories: DataFrame, events: DataFrame) -> DataFrame:
+def densify(histories: DataFrame, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every tree gets one element per event of its plot, sorted by eventID.
 
     Unobserved events get NULL measures and ``observed = false``; each element carries
@@ -194,13 +197,13 @@ def densify(histories: DataFrame, events: DataFrame) -> DataFrame:
     against one row per plot).
     """
     fields = histories.schema["obs"].dataType.elementType.names
-    joined = histories.join(events, on=PLOT, how="inner")
+    joined = histories.join(events, on=[*PLOT, *by], how="inner")
 
     def dense(obs_map: Column) -> Column:
         return F.transform("events", lambda e: _element(
             F.try_element_at(obs_map, e["eventID"]), e["median_date"], e["eventID"], fields))
 
-    return joined.select(*TREE, let(F.map_from_entries(F.transform("obs", lambda o: F.struct(o["eventID"], o))),
+    return joined.select(*TREE, *by, let(F.map_from_entries(F.transform("obs", lambda o: F.struct(o["eventID"], o))),
                                     dense).alias("hist"))
 
 
@@ -273,7 +276,7 @@ def visit_durations(census: DataFrame, min_height: float = MIN_HEIGHT) -> DataFr
 
 # Panel -------------------------------------------------------------------------------
 
-def _converged(result: Column) -> Column:
+def converged(result: Column) -> Column:
     """The repaired arrays, or a failure naming the tree when repair did not settle."""
     failure = F.raise_error(F.concat(F.lit("tree panel repair did not converge for tree "),
                                      F.coalesce(F.col("individualID"), F.lit("NULL"))))
@@ -288,12 +291,12 @@ def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int |
     still changing after ``passes_per_event`` passes per event; ``passes=k`` applies
     exactly k passes.
     """
-    hist = F.col("hist")
+    labels, hist = StatusLabels(null_is_live=null_is_live), F.col("hist")
     status, diameter = field(hist, "plantStatus"), field(hist, "stemDiameter")
-    repaired = (_converged(repair_until_stable(status, diameter, null_is_live, passes_per_event)) if passes is None
-                else repair_fixed(status, diameter, passes, null_is_live))
+    repaired = (converged(repair_until_stable(status, diameter, labels, passes_per_event)) if passes is None
+                else repair_fixed(status, diameter, passes, labels))
     dense = dense_histories(census, min_height)
-    return explode_repaired(dense, TREE, repaired, passes, null_is_live).select(*PANEL_COLUMNS)
+    return explode_repaired(dense, TREE, repaired, passes, labels).select(*PANEL_COLUMNS)
 
 
 def coefficients(allometry: DataFrame) -> DataFrame:
@@ -348,14 +351,14 @@ PREVIOUS = ("prev_biomass", "prev_area", "last_date", "prev_diameter")
 DAYS_PER_YEAR = 365.25
 
 
-def with_previous(panel: DataFrame) -> DataFrame:
-    """Add the previous event's biomass, area and date per tree, over the whole panel.
+def with_previous(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the previous event's biomass, area and date per tree (and ``by``), over the whole panel.
 
     A panel that already carries them (see ``panel_for_reports``) is returned as it is.
     """
     if all(c in panel.columns for c in PREVIOUS):
         return panel
-    w = Window.partitionBy(*TREE).orderBy("eventID")
+    w = Window.partitionBy(*TREE, *by).orderBy("eventID")
     return (panel.withColumn("prev_biomass", F.lag("biomass").over(w))
                  .withColumn("prev_area", F.lag("totalSampledAreaTrees").over(w))
                  .withColumn("last_date", F.lag("date").over(w))
@@ -371,11 +374,11 @@ def panel_for_reports(panel: DataFrame) -> DataFrame:
     return with_previous(panel)
 
 
-def _metrics(null_is_live: bool) -> dict[str, tuple[Column, Column]]:
+def flux_terms(labels: StatusLabels = FIELD_LABELS) -> dict[str, tuple[Column, Column]]:
     """Per flux: (qualifying rows, biomass-per-area term)."""
     b, a, pb, pa = F.col("biomass"), F.col("totalSampledAreaTrees"), F.col("prev_biomass"), F.col("prev_area")
     return {
-        "live": (is_live("plantStatus", null_is_live), safe_div(b, a)),
+        "live": (is_live("plantStatus", labels), safe_div(b, a)),
         "standing_dead": (F.col("standing_dead_flag"), safe_div(b, a)),
         "growth": (F.col("growth_status"), safe_div(b - pb, a)),
         "ingrowth": (F.col("ingrowth_status"), safe_div(b, a)),
@@ -388,23 +391,23 @@ def daily_rates() -> dict[str, tuple[Column, Column]]:
     """Per flux between two events: (qualifying rows, kg carbon per m2 and day)."""
     found = {}
     for name in ("growth", "ingrowth", "turnover", "removal"):
-        qualify, term = _metrics(False)[name]
+        qualify, term = flux_terms()[name]
         rate = term if name == "removal" else safe_div(term, "duration")
-        found[name] = _not_zombie() & F.coalesce(qualify, F.lit(False)), F.lit(CARBON_FRACTION) * rate
+        found[name] = not_zombie() & F.coalesce(qualify, F.lit(False)), F.lit(CARBON_FRACTION) * rate
     return found
 
 
-def _not_zombie() -> Column:
+def not_zombie() -> Column:
     return F.col("zombie_flag") == F.lit(False)
 
 
-def carbon_flux(panel: DataFrame, metric: str, null_is_live: bool = False) -> DataFrame:
+def carbon_flux(panel: DataFrame, metric: str) -> DataFrame:
     """kg C per m2 per plot and event for one flux, over non-zombie qualifying rows.
 
     ``0.5 * sum(term)`` with NULL terms skipped; an event without qualifying rows is absent.
     """
-    qualify, term = _metrics(null_is_live)[metric]
-    rows = with_previous(panel).where(_not_zombie() & F.coalesce(qualify, F.lit(False)))
+    qualify, term = flux_terms()[metric]
+    rows = with_previous(panel).where(not_zombie() & F.coalesce(qualify, F.lit(False)))
     return rows.groupBy(*PLOT_EVENT).agg(
         (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(term), F.lit(0.0))).alias("kgCm2"))
 
@@ -415,8 +418,8 @@ def live_carbon_by_genus(panel: DataFrame) -> DataFrame:
     The same rows and terms as the live stock, split by the panel's carried genus; a NULL
     genus is its own group.  The genus parts of a plot and event add up to its live stock.
     """
-    qualify, term = _metrics(False)["live"]
-    rows = panel.where(_not_zombie() & F.coalesce(qualify, F.lit(False)))
+    qualify, term = flux_terms()["live"]
+    rows = panel.where(not_zombie() & F.coalesce(qualify, F.lit(False)))
     return rows.groupBy(*PLOT_EVENT, "GENUS").agg(
         (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(term), F.lit(0.0))).alias("kgCm2"),
         F.count(F.lit(1)).alias("n_trees"))
@@ -435,25 +438,25 @@ def live_carbon_yearly_area(panel: DataFrame, plots: DataFrame) -> DataFrame:
     missing, NULL or zero area makes the terms NULL, and they are skipped.  ``area`` is the
     area used.
     """
-    qualify, _ = _metrics(False)["live"]
+    qualify, _ = flux_terms()["live"]
     area = plot_area_per_event(plots).withColumnRenamed("totalSampledAreaTrees", "area")
-    rows = (panel.where(_not_zombie() & F.coalesce(qualify, F.lit(False)))
+    rows = (panel.where(not_zombie() & F.coalesce(qualify, F.lit(False)))
             .join(area, on=PLOT_EVENT, how="left"))
     return rows.groupBy(*PLOT_EVENT).agg(
         (F.lit(CARBON_FRACTION) * F.coalesce(F.sum(safe_div("biomass", "area")), F.lit(0.0))).alias("kgCm2"),
         F.first("area").alias("area"))
 
 
-def plot_event_fluxes(panel: DataFrame, null_is_live: bool = False) -> DataFrame:
+def plot_event_fluxes(panel: DataFrame) -> DataFrame:
     """All stocks and fluxes per plot and event in one aggregation, plus the removed stock.
 
     A flux is NULL for an event without qualifying rows.  ``removed_stock`` is half the
     previous biomass over previous area of removal rows (not divided by duration).
     """
     rows = with_previous(panel)
-    nz = _not_zombie()
+    nz = not_zombie()
     aggs = []
-    for name, (qualify, term) in _metrics(null_is_live).items():
+    for name, (qualify, term) in flux_terms().items():
         q = nz & F.coalesce(qualify, F.lit(False))
         value = F.lit(CARBON_FRACTION) * F.coalesce(F.sum(F.when(q, term)), F.lit(0.0))
         aggs.append(F.when(F.max(q), value).alias(name))
@@ -486,7 +489,7 @@ def tree_carbon_balance(fluxes: DataFrame) -> DataFrame:
 
 
 def _detail(panel: DataFrame, flag: str, extra: list[Column]) -> DataFrame:
-    rows = with_previous(panel).where(_not_zombie() & F.coalesce(F.col(flag), F.lit(False)))
+    rows = with_previous(panel).where(not_zombie() & F.coalesce(F.col(flag), F.lit(False)))
     return rows.select(*TREE_EVENT, "date", "last_date", "duration", *extra)
 
 
@@ -582,5 +585,5 @@ def tree_counts_per_event(panel: DataFrame) -> DataFrame:
     """
     return panel.groupBy(*PLOT_EVENT).agg(
         F.count(F.when(F.col("plantStatus").isNotNull(), F.col("individualID"))).alias("n_trees"),
-        F.count(F.when(is_live("plantStatus") & _not_zombie(), F.col("individualID"))).alias("n_live"),
+        F.count(F.when(is_live("plantStatus") & not_zombie(), F.col("individualID"))).alias("n_live"),
         F.count(F.when(F.col("standing_dead_flag") == F.lit(True), F.col("individualID"))).alias("n_standing_dead"))
