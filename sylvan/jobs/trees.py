@@ -182,6 +182,11 @@ def live_tree_carbon_by_genus(spark: SparkSession, root: str, **scope: Iterable[
     return trees.live_carbon_by_genus(stored_panel(spark, root, **scope))
 
 
+def live_carbon_evidence(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
+    """How much of each plot's live tree carbon rests on measured diameters."""
+    return trees.live_carbon_evidence(stored_panel(spark, root, **scope))
+
+
 def live_tree_carbon_yearly_area(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """Live tree carbon per plot and event over the area sampled in that year."""
     (plots,) = tables(spark, root, "plot_years")
@@ -226,7 +231,7 @@ def removal_detail(spark: SparkSession, root: str, **scope: Iterable[str] | None
 def stored_panel(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:
     """The repaired panel, computed once and read by every carbon report."""
     scope = _sorted(scope)
-    return store_result(spark, lambda: trees.panel_for_reports(_panel(spark, root, scope)), "panel", root, TREE_TABLES, **scope)
+    return store_result(spark, lambda: trees.panel_for_reports(_panel(spark, root, scope, observed=True)), "panel", root, TREE_TABLES, **scope)
 
 
 def tree_carbon_balance(spark: SparkSession, root: str, **scope: Iterable[str] | None) -> DataFrame:

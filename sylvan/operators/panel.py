@@ -234,7 +234,8 @@ def explode_repaired(df: DataFrame, keys: list[str], repaired: Column, passes: i
 
     ``repaired`` is a ``struct(s, d)`` column over ``df``'s history column.  Adds the carried
     genus, species and area, the six flags of the final statuses, the filled date and the
-    days since the previous event.  The arrays are computed once per tree; after
+    days since the previous event, and beside the repaired values what was measured and
+    recorded.  The arrays are computed once per tree; after
     ``posexplode`` every field is a plain array lookup at the event's position.
     """
     h = F.col(hist)
@@ -258,4 +259,5 @@ def explode_repaired(df: DataFrame, keys: list[str], repaired: Column, passes: i
         removal(st, i, labels).alias("removal_flag"),
         (F.get(st, i) == STANDING_DEAD).alias("standing_dead_flag"),
         zombie(st, i, labels).alias("zombie_flag"),
+        F.col("_e.measured").alias("measured_diameter"), F.col("_e.plantStatus").alias("recorded_status"),
         interval_days(F.get(dates, i - 1), F.get(dates, i)).alias("duration"))

@@ -8,12 +8,13 @@ per site, and per plot.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import carbon_per_area
-from ..operators.aggregates import asc_nulls_last, first_by, median_timestamp, skip_sum
+from ..operators.aggregates import asc_nulls_last, first_by, median_times, skip_sum
 
 SAMPLE_KEYS = ["siteID", "sampleID"]
 # Root status labels routed to their own class; anything else (NULL, 'mixed', 'Live') is unknown.
@@ -53,6 +54,12 @@ def _class_carbon(c: str):
     return skip_sum(carbon_per_area(f"{c}DryMass", "area") / F.lit(GRAMS_PER_KG))
 
 
+def _with_median(samples: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
+    """``sums`` with the median collection time of each group of ``samples``, NULL where no time is known."""
+    medians = median_times(samples, keys, "collectDate", "med_date").withColumnsRenamed({k: f"_{k}" for k in keys})
+    return sums.join(medians, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left")
+
+
 def root_carbon(samples: DataFrame, plots: Iterable[str] | None = None) -> DataFrame:
     """Yearly root carbon per site (kg C/m2).
 
@@ -61,9 +68,10 @@ def root_carbon(samples: DataFrame, plots: Iterable[str] | None = None) -> DataF
     ``med_date`` the exact median collection time.
     """
     live, dead, unk = (_class_carbon(c) for c in ("live", "dead", "unk"))
-    return (_select_plots(samples, plots).groupBy("siteID", "year")
+    chosen = _select_plots(samples, plots)
+    return (_with_median(chosen, chosen.groupBy("siteID", "year")
             .agg(live.alias("mean_kgCperm2_live"), dead.alias("mean_kgCperm2_dead"), unk.alias("mean_kgCperm2_unk"),
-                 F.count_distinct(F.struct("plotID")).alias("_plots"), median_timestamp("collectDate").alias("med_date"))
+                 F.count_distinct(F.struct("plotID")).alias("_plots")), ["siteID", "year"])
             .select("siteID", "year", "mean_kgCperm2_live", "mean_kgCperm2_dead", "mean_kgCperm2_unk",
                     ((F.col("mean_kgCperm2_live") + F.col("mean_kgCperm2_dead") + F.col("mean_kgCperm2_unk"))
                      / F.col("_plots")).alias("year_total"),
@@ -73,9 +81,9 @@ def root_carbon(samples: DataFrame, plots: Iterable[str] | None = None) -> DataF
 def root_carbon_by_plot(samples: DataFrame, plots: Iterable[str] | None = None) -> DataFrame:
     """Yearly root carbon per plot (kg C/m2): class sums, their total and the median time."""
     live, dead, unk = (_class_carbon(c) for c in ("live", "dead", "unk"))
-    return (_select_plots(samples, plots).groupBy("siteID", "plotID", "year")
-            .agg(live.alias("live_kgCm2"), dead.alias("dead_kgCm2"), unk.alias("unk_kgCm2"),
-                 median_timestamp("collectDate").alias("med_date"))
+    chosen = _select_plots(samples, plots)
+    return (_with_median(chosen, chosen.groupBy("siteID", "plotID", "year")
+            .agg(live.alias("live_kgCm2"), dead.alias("dead_kgCm2"), unk.alias("unk_kgCm2")), ["siteID", "plotID", "year"])
             .select("siteID", "plotID", "year", "live_kgCm2", "dead_kgCm2", "unk_kgCm2",
                     (F.col("live_kgCm2") + F.col("dead_kgCm2") + F.col("unk_kgCm2")).alias("total_kgCm2"),
                     "med_date"))

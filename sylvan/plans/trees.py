@@ -67,6 +67,8 @@ PANEL_COLUMNS = [
     "siteID", "plotID", "individualID", "eventID", "date", "plantStatus", "stemDiameter", "GENUS", "SPECIES",
     "totalSampledAreaTrees", *FLAGS, "duration",
 ]
+# What was measured and recorded at an event, beside the repaired values.
+OBSERVED = ["measured_diameter", "recorded_status"]
 
 
 # Census ------------------------------------------------------------------------------
@@ -164,6 +166,8 @@ def _element(src: Column, med_date: Column, event: Column, fields: Sequence[str]
     parts += [get(f, "string").alias(f) for f in ("GENUS", "SPECIES") if f in fields]
     if "totalSampledAreaTrees" in fields:
         parts.append(get("totalSampledAreaTrees", "double").alias("totalSampledAreaTrees"))
+    if "measured" in fields:
+        parts.append(src["measured"].alias("measured"))
     parts += [get("measurementHeight", "double").alias("measurementHeight"),
               as_timestamp(get("date", "date")).alias("date"),
               med_date.cast("timestamp_ntz").alias("med_date"),
@@ -208,10 +212,11 @@ def densify(histories: DataFrame, events: DataFrame, by: Sequence[str] = ()) ->
 
 
 def smooth_observed(histories: DataFrame) -> DataFrame:
-    """One pass of diameter smoothing over each tree's observed events (before densifying)."""
+    """One pass of diameter smoothing over each tree's observed events (before densifying); ``measured`` keeps the values."""
     obs = F.col("obs")
     smoothed = let(smooth_diameters(field(obs, "stemDiameter")),
-                   lambda d: F.transform(obs, lambda o, i: o.withField("stemDiameter", F.get(d, i))))
+                   lambda d: F.transform(obs, lambda o, i: o.withField("measured", o["stemDiameter"])
+                                         .withField("stemDiameter", F.get(d, i))))
     return histories.withColumn("obs", smoothed)
 
 
@@ -284,8 +289,8 @@ def converged(result: Column) -> Column:
 
 
 def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int | None = None,
-                   min_height: float = MIN_HEIGHT, passes_per_event: int = 4) -> DataFrame:
-    """Dense, repaired, flagged panel without biomass.
+                   min_height: float = MIN_HEIGHT, passes_per_event: int = 4, observed: bool = False) -> DataFrame:
+    """Dense, repaired, flagged panel without biomass; ``observed`` adds the values before the repair.
 
     ``passes=None`` repeats the repair until a pass changes nothing and fails for a tree
     still changing after ``passes_per_event`` passes per event; ``passes=k`` applies
@@ -296,7 +301,7 @@ def repaired_panel(census: DataFrame, null_is_live: bool = False, passes: int |
     repaired = (converged(repair_until_stable(status, diameter, labels, passes_per_event)) if passes is None
                 else repair_fixed(status, diameter, passes, labels))
     dense = dense_histories(census, min_height)
-    return explode_repaired(dense, TREE, repaired, passes, labels).select(*PANEL_COLUMNS)
+    return explode_repaired(dense, TREE, repaired, passes, labels).select(*PANEL_COLUMNS, *(OBSERVED if observed else []))
 
 
 def coefficients(allometry: DataFrame) -> DataFrame:
@@ -339,10 +344,10 @@ def allometric_biomass(measurements: DataFrame, tags: DataFrame, allometry: Data
 
 
 def tree_panel(census: DataFrame, allometry: DataFrame, null_is_live: bool = False, passes: int | None = None,
-               min_height: float = MIN_HEIGHT, passes_per_event: int = 4) -> DataFrame:
+               min_height: float = MIN_HEIGHT, passes_per_event: int = 4, observed: bool = False) -> DataFrame:
     """The repaired panel with above-ground biomass per tree and event."""
-    panel = repaired_panel(census, null_is_live, passes, min_height, passes_per_event)
-    return with_biomass(panel, allometry).select(*PANEL_COLUMNS, "biomass")
+    panel = repaired_panel(census, null_is_live, passes, min_height, passes_per_event, observed)
+    return with_biomass(panel, allometry).select(*panel.columns, "biomass")
 
 
 # Reports -----------------------------------------------------------------------------
@@ -425,6 +430,23 @@ def live_carbon_by_genus(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_trees"))
 
 
+def live_carbon_evidence(panel: DataFrame) -> DataFrame:
+    """Live tree carbon (kg C per m2) per plot and event, by what its diameters rest on.
+
+    ``measured`` diameters are as they were taken, ``adjusted`` ones were changed by the
+    repair, and ``filled`` ones had no value; the three add up to the live stock.
+    ``n_status_repaired`` of the ``n_live`` trees are live only through the repair.
+    """
+    qualify, term = flux_terms()["live"]
+    found = F.col("measured_diameter")
+    kind = F.when(found.isNull(), "filled").when(found.eqNullSafe(F.col("stemDiameter")), "measured").otherwise("adjusted")
+    rows = panel.where(not_zombie() & F.coalesce(qualify, F.lit(False))).withColumn("kind", kind)
+    return rows.groupBy(*PLOT_EVENT).agg(
+        *[(F.lit(CARBON_FRACTION) * F.coalesce(F.sum(F.when(F.col("kind") == k, term)), F.lit(0.0))).alias(k)
+          for k in ("measured", "adjusted", "filled")],
+        F.count(F.lit(1)).alias("n_live"), F.count_if(~is_live("recorded_status")).alias("n_status_repaired"))
+
+
 def plot_area_per_event(plots: DataFrame) -> DataFrame:
     """Sampled area per plot and survey event: that year's plot record of lowest row_id."""
     return first_by(plots, PLOT_EVENT, asc_nulls_last("row_id"), ["totalSampledAreaTrees"])
