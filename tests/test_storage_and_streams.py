@@ -21,6 +21,7 @@ from sylvan.sources.tables import (
     table_path,
     write_by_site,
 )
+from sylvan.streaming import litter as stream
 from sylvan.streaming.ingest import read_ingested, start_ingest
 from sylvan.streaming.litter import current_rates, start_litter_rates
 
@@ -122,6 +123,30 @@ def test_litter_stream_resumes_and_matches_batch(spark, scratch):
     assert rows(current_rates(spark, partials).toPandas()) == rows(expected.toPandas())
 
 
+def test_old_litter_sums_are_merged(spark, scratch, monkeypatch):
+    root = table_folder("odd")
+    source, partials, checkpoint = (os.path.join(scratch, name) for name in ("arriving", "partials", "ck"))
+    split_table(root, "litter_mass", source, 9)
+    traps = read_source(spark, root, "litter_traps")
+    monkeypatch.setattr(stream, "GENERATION", 2)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # the first merge is stopped
+        patch.setattr(stream, "merge_partials", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            start_litter_rates(spark, source, traps, partials, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert current_rates(spark, partials).count() > 0
+    start_litter_rates(spark, source, traps, partials, checkpoint, max_files_per_trigger=1).awaitTermination()
+    expected = litter_trap_rates(read_source(spark, root, "litter_mass"), traps)
+    assert rows(current_rates(spark, partials).toPandas()) == rows(expected.toPandas())
+    # a reader opens the merged table and the last batch
+    assert stream.merged_generation(spark, partials) == 4
+    folders = {os.path.relpath(f.removeprefix("file://"), partials).rsplit("/", 1)[0] for f in stream.stored_partials(spark, partials, 4).inputFiles()}
+    assert folders == {"merged/4", "batches/4/8"}
+
+
 def test_csv_files_read_back_with_fixed_schema(spark, scratch):
     root = table_folder("odd")
     for name in ("tree_measurements", "litter_mass", "soil_samples"):
