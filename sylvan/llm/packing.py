@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .store import table
-from .tokens import library_encoder, tokenizer_file
+from .tokens import library_encoder, rank_encoder, tokenizer_file
 
 WINDOW = 2048
 END_ID = 1
@@ -73,11 +73,11 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def pack(docs: DataFrame, model: str, window: int = WINDOW, end_id: int = END_ID, doc_id: str = "doc_id",
-         text: str = "text") -> DataFrame:
+         text: str = "text", by_ranks: bool = False) -> DataFrame:
     """Pieces of all documents with their place in sequences of ``window`` tokens.
 
     ``model`` is the contents of a ``tokenizers`` file.  A document's tokens are its ids
-    followed by ``end_id``.  Overlong documents are first cut into full windows; what is
+    followed by ``end_id``; ``by_ranks`` finds the same ids without the library, in less time.  Overlong documents are first cut into full windows; what is
     left of each goes to the tightest window that has room.  ``ids`` holds a piece's
     tokens as little-endian unsigned 32-bit integers.
 
@@ -105,7 +105,7 @@ def pack(docs: DataFrame, model: str, window: int = WINDOW, end_id: int = END_ID
         yield used
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = library_encoder(model), np.array([end_id], "<u4")
+        encoder, end = (rank_encoder if by_ranks else library_encoder)(model), np.array([end_id], "<u4")
         first = TaskContext.get().partitionId() << 40
         names, sizes, held, total = [], [], [], 0
 

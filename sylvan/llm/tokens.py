@@ -1,8 +1,10 @@
-"""Token ids of whole texts, encoding each distinct piece of text once.
+"""Token ids of whole texts, by the ``tokenizers`` library or equal to its ids.
 
 Running text repeats its words, so a text is cut where both supported kinds of tokenizer
-always cut it (before a space or line feed that precedes a word), and only pieces not
-seen before are encoded.  The ids equal those of the text encoded in one go.
+always cut it (before a space or line feed that precedes a word), and the library encodes
+only pieces not seen before.  ``rank_encoder`` gives the same ids in a third of the time: most
+texts hold only Latin letters, common punctuation, spaces and line feeds, and these are
+merged by the ranks of the vocabulary.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import regex
 
 #: Pieces longer than this are encoded each time, not remembered.
 LONGEST_KEPT = 64
@@ -98,6 +101,82 @@ class PieceEncoder:
         return out
 
 
+#: Characters whose letter case, composition and class are the same in every version of Unicode; no white space but these two.
+_COMMON = re.compile("[\n -~\xa1-\u02ff\u2010-\u2027\u2030-\u205e]*")
+#: A longer run of white space is left to the library.
+_LONG_SPACE = re.compile("[ \n]{1000}")
+_WORD_END = "</w>"
+
+
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for their own code; the other bytes follow from 256 on.
+    """
+    printable = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+#: The part of a word splitter that matches words.
+LETTERS = r"[\p{L}]+|"
+
+
+def _splitter(parts: dict) -> str:
+    return parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+
+
+class RankEncoder:
+    """Encodes texts of common characters by the ranks of merged strings, and others through ``rest``.
+
+    In a vocabulary with word ends, these are bytes of value 0, which such texts don't hold.
+    """
+
+    def __init__(self, parts: dict, rest: PieceEncoder) -> None:
+        import tiktoken
+
+        self.rest, self.special = rest, re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
+        byte, special = byte_characters(), {t["content"] for t in parts["added_tokens"]}
+        self.between, pattern = None, BYTE_LEVEL_PATTERN
+        if parts["model"]["end_of_word_suffix"]:
+            # runs of letters are what the other alternatives and white space leave over
+            self.between = regex.compile(_splitter(parts).replace(LETTERS, ""))
+            pattern = r"[^\x00]+\x00"
+        ranks = {}
+        for text, rank in parts["model"]["vocab"].items():
+            ends = bool(self.between) and text.endswith(_WORD_END) and text != _WORD_END
+            if text not in special:
+                ranks[bytes(map(byte.__getitem__, text.removesuffix(_WORD_END) if ends else text)) + b"\0" * ends] = rank
+        self.ranked = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @staticmethod
+    def fits(parts: dict) -> bool:
+        """Whether the vocabulary is of a supported kind and in the order of merging."""
+        model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+        if model["type"] != "BPE" or not model["merges"] or model.get("ignore_merges") or model.get("byte_fallback"):
+            return False
+        ids = [model["vocab"]["".join(merge)] for merge in model["merges"]]
+        kinds = [part["type"] for part in splitter.get("pretokenizers", [splitter])]
+        plain = kinds == ["ByteLevel"] and not parts["normalizer"] and not splitter["add_prefix_space"] and not model["end_of_word_suffix"]
+        worded = kinds == ["Split", "ByteLevel"] and model["end_of_word_suffix"] == _WORD_END and "Lowercase" in str(parts["normalizer"]) and LETTERS in _splitter(parts)
+        return (plain or worded) and ids == sorted(ids) and ids[0] == (512 if worded else 256)
+
+    def ids(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Ids of each text as uint32; a missing text counts as empty."""
+        texts = [t or "" for t in texts]
+        common = [bool(_COMMON.fullmatch(t)) and not self.special.search(t) and not _LONG_SPACE.search(t) for t in texts]
+        rest = iter(self.rest.ids([t for t, c in zip(texts, common) if not c]))
+        ranked = [t for t, c in zip(texts, common) if c]
+        if self.between:
+            ranked = [self.between.sub("\0\\g<0>\0", t.lower()).replace(" ", "\0").replace("\n", "\0") + "\0" for t in ranked]
+        found = iter(ranked)
+        return [np.array(self.ranked.encode_ordinary(next(found)), np.uint32) if c else next(rest) for c in common]
+
+
+#: How byte-level vocabularies of this kind cut a text before they merge.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 @lru_cache(maxsize=2)
 def library_encoder(model: str) -> PieceEncoder:
     """The encoder of a ``tokenizers`` file, given its contents; kept for the next task of the same worker."""
@@ -114,5 +193,12 @@ def library_encoder(model: str) -> PieceEncoder:
     return PieceEncoder(encode, special_strings(model))
 
 
+@lru_cache(maxsize=2)
+def rank_encoder(model: str) -> RankEncoder | PieceEncoder:
+    """The fastest encoder of a ``tokenizers`` file with the library's ids; kept for the next task of the same worker."""
+    parts = json.loads(model)
+    return RankEncoder(parts, library_encoder(model)) if RankEncoder.fits(parts) else library_encoder(model)
+
+
 def special_strings(model: str) -> list[str]:
     return [t["content"] for t in json.loads(model)["added_tokens"]]

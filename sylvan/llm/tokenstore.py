@@ -95,7 +95,8 @@ def _with_start(spark: SparkSession, folder: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))  # one row per writing task
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start"))
-    return blocks.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("first"))
+    # one small row for each writing task, so that the blocks stay where they are
+    return blocks.join(F.broadcast(starts), "shard").withColumn("start", F.col("shard_start") + F.col("first"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from sylvan.llm import bpe, counts, exact, language, packing, shingles, suffixes, tokenstore
-from sylvan.llm.tokens import library_encoder, tokenizer_file
+from sylvan.llm.tokens import RankEncoder, library_encoder, rank_encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, digest string, row int, tokens string"
 ODD = ["", " ", "Hello  World's don't ΑΣ ΣΑΣ. İstanbul \x1c x\x1dy \x85 \u2003 a\tb\r\nc", "a \n b", "  x  y\n\n z  ", "a \tb",
@@ -48,6 +48,7 @@ def docs(spark, texts):
 
 def test_encoders_equal_the_library():
     for name, encoder in (("byte_bpe_50k.json", library_encoder), ("word_bpe_49k.json", library_encoder),
+                          ("byte_bpe_50k.json", rank_encoder), ("word_bpe_49k.json", rank_encoder),
                           ("word_bpe_49k.json", lambda model: bpe.word_encoder(model)[1])):
         model = tokenizer_file(name)
         library = Tokenizer.from_str(model)
@@ -55,6 +56,19 @@ def test_encoders_equal_the_library():
             assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_by_ranks_equal_the_library(name):
+    model, rng = tokenizer_file(name), random.Random(9)
+    library, encoder = Tokenizer.from_str(model), rank_encoder(model)
+    assert isinstance(encoder, RankEncoder)
+    common = [chr(c) for c in [10, *range(32, 127), *range(0xA1, 0x300), *range(0x2010, 0x2028), *range(0x2030, 0x205F)]]
+    parts = [*common, *" \n eeettaaoinshr", "'s", "'LL", " the", "1234", "Straße", "İI", "--", "  ", "\n\n", "</w>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 80))) for _ in range(3000)]
+    texts += [" " * 5000 + "b", "\n" * 999 + "b ", "a" * 20000, "x <|endoftext|> y", " lead", "trail "]
+    for text, ids in zip(texts, encoder.ids(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_decoding_equals_the_library(docs, texts):
     model = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(model)
@@ -63,10 +77,11 @@ def test_decoding_equals_the_library(docs, texts):
     assert Counter((r.doc_id, r.decoded) for r in bpe.encode_and_decode(docs, model).collect()) == expected
 
 
-def test_packing_keeps_every_token_once(docs, texts):
+@pytest.mark.parametrize("by_ranks", [False, True])
+def test_packing_keeps_every_token_once(docs, texts, by_ranks):
     model = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(model)
-    pieces = packing.pack(docs, model, window=64).toPandas()
+    pieces = packing.pack(docs, model, window=64, by_ranks=by_ranks).toPandas()
     assert pieces.length.sum() == sum(len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in texts)
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert sequence.length.sum() <= 64
