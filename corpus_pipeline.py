@@ -40,7 +40,7 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The texts' tokens, packed into sequences."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), by_ranks=True)
 
 
 STAGES = [
