@@ -54,6 +54,8 @@ def merged_generation(spark: SparkSession, partials: str) -> int:
 def stored_partials(spark: SparkSession, partials: str, generation: int) -> DataFrame:
     """All partial sums, given the last merged generation."""
     folders = [f"{partials}/merged/{generation}", f"{partials}/batches/{generation}/*"]
+    if not generation:
+        folders.append(f"{partials}/batch_id=*")  # of streams that began before batches had generations
     return spark.read.schema(PARTIALS).parquet(*[f for f in folders if is_stored(spark, f)])
 
 
@@ -78,7 +80,7 @@ def start_litter_rates(spark: SparkSession, source: str, traps: DataFrame, parti
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         generation = batch_id // GENERATION
-        if batch_id % GENERATION == 0 and generation > merged_generation(spark, partials):
+        if generation > merged_generation(spark, partials):
             merge_partials(spark, partials, generation)
         partial_rates(batch).write.mode("overwrite").parquet(f"{partials}/batches/{generation}/{batch_id}")
 

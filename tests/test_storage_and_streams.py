@@ -138,6 +138,7 @@ def test_old_litter_sums_are_merged(spark, scratch, monkeypatch):
         with pytest.raises(Exception, match="stopped"):
             start_litter_rates(spark, source, traps, partials, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert current_rates(spark, partials).count() > 0
+    os.rename(f"{partials}/batches/0/0", f"{partials}/batch_id=0")  # as a stream without generations left it
     start_litter_rates(spark, source, traps, partials, checkpoint, max_files_per_trigger=1).awaitTermination()
     expected = litter_trap_rates(read_source(spark, root, "litter_mass"), traps)
     assert rows(current_rates(spark, partials).toPandas()) == rows(expected.toPandas())
