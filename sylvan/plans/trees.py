@@ -336,7 +336,10 @@ def with_biomass(df: DataFrame, allometry: DataFrame, diameter: str = "stemDiame
 
 def allometric_biomass(measurements: DataFrame, tags: DataFrame, allometry: DataFrame,
                        min_height: float = MIN_HEIGHT) -> DataFrame:
-    """Biomass of each best measurement per (siteID, individualID, eventID), tag of lowest row_id."""
+    """Biomass of each best measurement per (siteID, individualID, eventID), tag of lowest row_id.
+
+    Measurements without an ``individualID`` have no tag, and so no taxon, and are left out.
+    """
     best = best_measurement(measurements, ["siteID", "individualID", "eventID"], min_height)
     tag = first_by(tree_taxa(tags), ["siteID", "individualID"], [F.col("row_id")], ["GENUS", "SPECIES"])
     return (with_biomass(best.join(tag, on=["siteID", "individualID"], how="inner"), allometry)

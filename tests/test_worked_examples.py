@@ -90,6 +90,14 @@ def test_coefficient_levels(spark):
                      ("S", None, None): ("site", 30.0), ("T", "Acer", "x"): (None, None)}
 
 
+def test_biomass_needs_a_tree(spark):
+    stems = spark.createDataFrame([(1, "S", "S_1", "a", "vst_2020", None, 10.0, "Live", 130.0), (2, "S", "S_1", None, "vst_2020", None, 20.0, "Live", 130.0)],
+                                  SCHEMAS["tree_measurements"])
+    tags = spark.createDataFrame([(1, "S", "a", "Acer rubrum L."), (2, "S", None, "Acer rubrum L.")], SCHEMAS["tree_tags"])
+    allometry = spark.createDataFrame([("S", None, None, 0.1, 2.0)], SCHEMAS["allometry"])
+    assert [(r.individualID, r.biomass) for r in trees.allometric_biomass(stems, tags, allometry).collect()] == [("a", pytest.approx(10.0))]
+
+
 def test_litter_of_three_plots(spark):
     def june(day: int) -> datetime:
         return datetime(2019, 6, day)
