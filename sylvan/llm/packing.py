@@ -77,9 +77,10 @@ def pack(docs: DataFrame, model: str, window: int = WINDOW, end_id: int = END_ID
     """Pieces of all documents with their place in sequences of ``window`` tokens.
 
     ``model`` is the contents of a ``tokenizers`` file.  A document's tokens are its ids
-    followed by ``end_id``; ``by_ranks`` finds the same ids without the library, in less time.  Overlong documents are first cut into full windows; what is
-    left of each goes to the tightest window that has room.  ``ids`` holds a piece's
-    tokens as little-endian unsigned 32-bit integers.
+    followed by ``end_id``; ``by_ranks`` finds the same ids without the library, in less time.
+    Overlong documents are first cut into full windows; what is left of each goes to the
+    tightest window that has room.  ``ids`` holds a piece's tokens as little-endian unsigned
+    32-bit integers.
 
     Each task packs the documents it reads, so nothing is shuffled.  A sequence number
     holds the task's partition in its upper bits.  A missing text counts as empty and
