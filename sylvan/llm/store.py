@@ -21,7 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor never repeats the work above.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

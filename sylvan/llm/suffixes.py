@@ -16,8 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from .blocks import by_group
 from .store import stored, table
@@ -212,6 +214,17 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> tuple[Column, Column, Col
             F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
 
 
+@F.pandas_udf(BinaryType())
+def compressed(texts):
+    """Whole texts, made smaller before a shuffle."""
+    return texts.map(zstandard.ZstdCompressor(level=1).compress)
+
+
+@F.pandas_udf(BinaryType())
+def decompressed(texts):
+    return texts.map(zstandard.ZstdDecompressor().decompress)
+
+
 def _ranges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Hashes for ``RANGES`` ranges of ``width`` starts around each anchor, the first ``low`` bytes left of it.
 
@@ -219,8 +232,8 @@ def _ranges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     together.  Both also tell where the anchor lies in them.  Ranges without a whole string
     are left out.
     """
-    doc, content, at, low, left = (batch.column(k).to_numpy().astype(np.int64) for k in range(5))
-    texts = batch.column(5).to_pylist()
+    place, low, left = (batch.column(k).to_numpy().astype(np.int64) for k in range(3))
+    texts = batch.column(3).to_pylist()
     ends = np.cumsum([len(text) for text in texts])
     row = np.repeat(np.arange(len(texts)), RANGES)
     low = (low[:, None] + np.arange(RANGES) * width).ravel()
@@ -231,10 +244,11 @@ def _ranges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     hashed, mix = part_hashes(np.frombuffer(b"".join(texts), np.uint8)), np.uint64(_BASE)
     core = (hashed(start, start + LENGTH - width + 1) ^ low.astype(np.uint64)) * mix
     first = start - width + 1
-    hull = (hashed(np.maximum(first, begin), np.minimum(start + LENGTH, end)) ^ np.maximum(begin - first, 0).astype(np.uint64)) * mix
+    cut = np.maximum(begin - first, 0) * (REACH + 1) + low
+    hull = (hashed(np.maximum(first, begin), np.minimum(start + LENGTH, end)) ^ cut.astype(np.uint64)) * mix
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[row]), pa.array(content[row]), pa.array(at[row], pa.int32()), pa.array(low, pa.int32()),
-         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))], ["doc", "content", "at", "low", "core", "hull"])
+        [pa.array(place[row]), pa.array(low, pa.int32()), pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))],
+        ["place", "low", "core", "hull"])
 
 
 def _common_spans(around: DataFrame) -> DataFrame:
@@ -244,22 +258,23 @@ def _common_spans(around: DataFrame) -> DataFrame:
     once.  Only ranges between the two are split, down to single strings, and equal hulls
     are split once.  So the work grows with the number of anchors, not with its square.
     """
-    place = ["doc", "content", "at"]
-
     def hashes(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         return lambda batches: (_ranges(batch.slice(k, 1000), width) for batch in batches for k in range(0, batch.num_rows, 1000))
 
-    bytes_ = around.select(*place, F.length("left").alias("before"), F.concat("left", "right").alias("bytes"))
+    bytes_ = around.select("place", F.length("left").alias("before"), F.concat("left", "right").alias("bytes"))
     open_, spans = bytes_.withColumn("low", F.lit(0)), []
     for width in (RANGES, 1):
-        ranges = stored(open_.select(*place, "low", "before", "bytes").mapInArrow(
-            hashes(width), "doc long, content long, at int, low int, core long, hull long"), "ranges")
-        hulls = ranges.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in (*place, "low")))
-        spans.append(ranges.join(hulls.where("copies > 1").select("core", "hull"), ["core", "hull"], "left_semi").groupBy(*place).agg(
-            F.min(F.col("at") - F.col("low") - width + 1).alias("first"), F.max(F.col("at") - F.col("low") + LENGTH).alias("last")))
+        ranges = stored(open_.select("place", "low", "before", "bytes").mapInArrow(
+            hashes(width), "place long, low int, core long, hull long"), "ranges")
+        # equal hulls have equal cores
+        hulls = ranges.groupBy("hull").agg(F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("core", "place", "low")))
+        spans.append(ranges.join(hulls.where("copies > 1").select("hull"), "hull", "left_semi").groupBy("place").agg(
+            (F.max("low") + width - 1).alias("left"), (LENGTH - F.min("low")).alias("right")))
         several = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls")).where("hulls > 1")
-        open_ = hulls.join(several, "core", "left_semi").select(*place, "low").join(bytes_, place)
-    return reduce(DataFrame.union, spans).drop("at")
+        open_ = hulls.join(several, "core", "left_semi").select("place", "low").join(bytes_, "place")
+    reach = reduce(DataFrame.union, spans)
+    return around.select("place", "doc", "content", "at").join(reach, "place").select(
+        "doc", "content", (F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right")).alias("last"))
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -288,11 +303,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sizes = rows.where("open").groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     places = rows.where("open").join(sizes, "anchor")
     wanted = places.groupBy("doc", "content").agg(F.collect_list(F.struct("at", "anchor", "places")).alias("places"))
-    around = texts.join(wanted, ["doc", "content"]).select("doc", "content", "bytes", F.explode("places").alias("p"))
+    around = texts.withColumn("bytes", compressed("bytes")).join(wanted, ["doc", "content"])
+    around = around.withColumn("bytes", decompressed("bytes")).select("doc", "content", "bytes", F.explode("places").alias("p"))
     start = F.greatest(F.col("p.at") - REACH, F.lit(0))
     around = stored(around.select("doc", "content", "p.*", F.expr(f"substring(bytes, p.at + 1, {LENGTH})").alias("right"),
-                                  F.col("bytes").substr(start + 1, F.col("p.at") - start).alias("left")), "surroundings")
-    compared = by_group(around.where(F.col("places") <= BLOCK).drop("places"), ["anchor"], _matches, SPANS)
+                                  F.col("bytes").substr(start + 1, F.col("p.at") - start).alias("left"),
+                                  F.monotonically_increasing_id().alias("place")), "surroundings")
+    compared = by_group(around.where(F.col("places") <= BLOCK).drop("places", "place"), ["anchor"], _matches, SPANS)
     return settled.union(compared).union(_common_spans(around.where(F.col("places") > BLOCK)))
 
 
@@ -308,29 +325,32 @@ def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` (the row), ``kept`` (its remaining bytes) and ``spans`` (start and end of each removed run).
+    """``doc`` (the row but for its text), ``missing`` (whether it had none), ``kept`` (the remaining bytes) and ``spans``.
 
-    A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere else,
-    in the same text or another, so of repeated rows and copies nothing of that length
-    stays.  Texts are taken as UTF-8; a missing one counts as empty.
+    ``spans`` are start and end of each removed run.  A byte goes if it lies in a string of
+    ``LENGTH`` bytes that also starts anywhere else, in the same text or another, so of
+    repeated rows and copies nothing of that length stays.  Texts are taken as UTF-8; a
+    missing one counts as empty.
     """
     spans = repeated_spans(docs, doc_id, text).groupBy("doc", "content").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
     doc, content, raw = _keyed(docs, doc_id, text)
-    rows = docs.select(F.struct("*").alias("row"), doc, content, raw).join(spans, ["doc", "content"], "left")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    rows = docs.select(others.alias("row"), F.col(text).isNull().alias("missing"), doc, content, raw)
+    rows = rows.withColumn("bytes", compressed("bytes")).join(spans, ["doc", "content"], "left")
 
     @F.pandas_udf("kept binary, spans array<struct<first: int, last: int>>")
     def cut(texts, found):
         import pandas as pd
 
         out = []
-        for one, spans_ in zip(texts, found):
+        for one, spans_ in zip(map(zstandard.ZstdDecompressor().decompress, texts), found):
             runs = merged([(s["first"], s["last"]) for s in spans_], len(one)) if spans_ is not None else []
             edges = [0, *(edge for run in runs for edge in run), len(one)]
             out.append((b"".join(one[a:b] for a, b in zip(edges[::2], edges[1::2])), [{"first": a, "last": b} for a, b in runs]))
         return pd.DataFrame(out, columns=["kept", "spans"])
 
-    return rows.withColumn("cut", cut("bytes", "spans")).select(F.col("row").alias("doc"), "cut.kept", "cut.spans")
+    return rows.withColumn("cut", cut("bytes", "spans")).select(F.col("row").alias("doc"), "missing", "cut.kept", "cut.spans")
 
 
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -345,7 +365,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
 
     rest = cut.where("size(spans) = 0 or length(kept) > 0").select(
-        "doc", F.when(F.size("spans") == 0, F.col(f"doc.{text}")).otherwise(decoded("kept")).alias("text"))
+        "doc", F.when(~F.col("missing"), F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(decoded("kept"))).alias("text"))
     return rest.select(*[F.col("text").alias(c) if c == text else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
