@@ -220,9 +220,18 @@ def compressed(texts):
     return texts.map(zstandard.ZstdCompressor(level=1).compress)
 
 
-@F.pandas_udf(BinaryType())
-def decompressed(texts):
-    return texts.map(zstandard.ZstdDecompressor().decompress)
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes right and left of each wanted place, as far as strings that hold its anchor can reach."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for k in range(0, batch.num_rows, 100):
+            docs, contents, texts, places = (column.to_pylist() for column in batch.slice(k, 100).columns)
+            rows = []
+            for doc, content, text, wanted in zip(docs, contents, map(unpack, texts), places):
+                rows += [(doc, content, *p.values(), text[p["at"] : p["at"] + LENGTH], text[max(p["at"] - REACH, 0) : p["at"]]) for p in wanted]
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
+                                             ["doc", "content", "at", "anchor", "places", "right", "left"])
 
 
 def _ranges(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -303,12 +312,9 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sizes = rows.where("open").groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     places = rows.where("open").join(sizes, "anchor")
     wanted = places.groupBy("doc", "content").agg(F.collect_list(F.struct("at", "anchor", "places")).alias("places"))
-    around = texts.withColumn("bytes", compressed("bytes")).join(wanted, ["doc", "content"])
-    around = around.withColumn("bytes", decompressed("bytes")).select("doc", "content", "bytes", F.explode("places").alias("p"))
-    start = F.greatest(F.col("p.at") - REACH, F.lit(0))
-    around = stored(around.select("doc", "content", "p.*", F.expr(f"substring(bytes, p.at + 1, {LENGTH})").alias("right"),
-                                  F.col("bytes").substr(start + 1, F.col("p.at") - start).alias("left"),
-                                  F.monotonically_increasing_id().alias("place")), "surroundings")
+    around = texts.withColumn("bytes", compressed("bytes")).join(wanted, ["doc", "content"]).select("doc", "content", "bytes", "places")
+    around = around.mapInArrow(_surroundings, "doc long, content long, at int, anchor long, places long, right binary, left binary")
+    around = stored(around.withColumn("place", F.monotonically_increasing_id()), "surroundings")
     compared = by_group(around.where(F.col("places") <= BLOCK).drop("places", "place"), ["anchor"], _matches, SPANS)
     return settled.union(compared).union(_common_spans(around.where(F.col("places") > BLOCK)))
 
