@@ -24,6 +24,9 @@ MOST_LABELS = 500
 SMOOTHING = 0.5
 #: Characters scored at a time, so that a very long text needs no more memory than others.
 SLICE = 1 << 20
+#: Texts scored together, and the most products of a count and a log-probability held at once.
+BATCH = 64
+PRODUCTS = 1 << 21
 
 
 @lru_cache(maxsize=1)
@@ -73,6 +76,27 @@ def _slices(points: np.ndarray) -> Iterator[np.ndarray]:
         yield ngram_buckets(points[at : at + SLICE + max(LENGTHS) - 1])
 
 
+def bucket_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that hold n-grams of a whole text, and how many each holds; none for a text without a letter."""
+    total = np.zeros(BUCKETS, np.int64)
+    for buckets in _slices(_normalised(text)):
+        total += np.bincount(buckets, minlength=BUCKETS)
+    used = np.flatnonzero(total)
+    return used, total[used]
+
+
+def log_likelihoods(rows: list[tuple[np.ndarray, np.ndarray]], log_probability: np.ndarray) -> np.ndarray:
+    """The product of a sparse matrix, given as ``bucket_counts`` of each text, and the matrix of bucket by label."""
+    row = np.repeat(np.arange(len(rows)), [len(used) for used, _ in rows])
+    bucket, n = (np.concatenate(column) for column in zip(*rows))
+    total, step = np.zeros((len(rows), log_probability.shape[1])), max(1, PRODUCTS // log_probability.shape[1])
+    for at in range(0, len(row), step):
+        part = slice(at, at + step)
+        owner, first = np.unique(row[part], return_index=True)
+        total[owner] += np.add.reduceat(log_probability[bucket[part]] * n[part, None], first)
+    return total
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> tuple[list[str], np.ndarray]:
     """Labels in order, and the matrix of log-probabilities (label by bucket).
 
@@ -121,19 +145,18 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
     kept = [c for c in docs.columns if c not in (lang_pred, score)]
     result = docs.select(*[F.col(f"`{c}`") for c in kept], F.struct(F.col(text).alias("text")).alias("__scored"))
 
-    def name_and_score(one: str | None) -> tuple[str, float]:
-        points = _normalised(one) if one and labels else ()
-        if not len(points):
-            return UNDETERMINED, 0.0
-        total = sum(shared.value[buckets].sum(axis=0, dtype=np.float64) for buckets in _slices(points))
-        best = int(np.argmax(total))
-        return labels[best], float(1 / np.exp(total - total[best]).sum())
-
     @F.pandas_udf("lang string, score double")
     def scored(texts):
         import pandas as pd
 
-        return pd.DataFrame([name_and_score(one) for one in texts], columns=["lang", "score"])
+        out = []
+        for at in range(0, len(texts) if labels else 0, BATCH):
+            rows = [bucket_counts(one or "") for one in texts.iloc[at : at + BATCH]]
+            total = log_likelihoods(rows, shared.value)
+            best = total.argmax(axis=1)
+            score_ = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            out += [(labels[k], float(s)) if len(used) else (UNDETERMINED, 0.0) for (used, _), k, s in zip(rows, best, score_)]
+        return pd.DataFrame(out if labels else [(UNDETERMINED, 0.0)] * len(texts), columns=["lang", "score"])
 
     result = result.withColumn("__scored", scored(F.col("__scored.text")))
     return result.select(*[F.col(f"`{c}`") for c in kept], F.col("__scored.lang").alias(lang_pred),

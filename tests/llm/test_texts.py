@@ -204,6 +204,19 @@ def test_language_of_unseen_texts(spark):
     assert {(r.lang_pred, r.score) for r in language.predict(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_scores_equal_plain_naive_bayes(spark, texts, monkeypatch):
+    monkeypatch.setattr(language, "PRODUCTS", 500)
+    rng = random.Random(3)
+    labelled = [(k, "".join(rng.choice(letters) for _ in range(50)), lang) for k in range(30)
+                for lang, letters in (("aa", "abcdef "), ("bb", "cdefgh "), ("cc", "aceg "))]
+    labels, matrix = language.fit(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    rows = [language.bucket_counts(text or "") for _, text in texts]
+    assert len(labels) == 3
+    for (_, text), total in zip(texts, language.log_likelihoods(rows, matrix.T), strict=True):
+        plain = [sum(float(of_label[b]) for b in language.ngram_buckets(language._normalised(text or ""))) for of_label in matrix]
+        assert np.allclose(total, plain)
+
+
 def test_empty_table(docs):
     none, model = docs.where("doc_id < 0"), tokenizer_file("word_bpe_49k.json")
     for result in (exact.drop_copies(none), shingles.drop_near_copies(none), suffixes.drop_repeats(none), packing.pack(none, model),
