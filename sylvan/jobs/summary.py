@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import production, summary
-from ..plans.trees import plot_event_median_date
+from ..plans import trees as tree_plans
 from . import litter, roots, soil, trees
 
 
@@ -31,7 +31,7 @@ def plot_production(spark: SparkSession, root: str, sites: Iterable[str] | None
     scope = {name: list(chosen) for name, chosen in (("sites", sites), ("plots", plots)) if chosen is not None}
     codes = [plot.split("_")[1] for plot in scope["plots"] if "_" in plot] if plots is not None else None
     return production.plot_production(
-        trees.tree_carbon_report(spark, root, **scope), plot_event_median_date(trees.stored_census(spark, root, **scope)),
+        trees.tree_carbon_report(spark, root, **scope), tree_plans.plot_event_median_date(trees.stored_census(spark, root, **scope)),
         litter.litter_plot_daily(spark, root, codes, scope.get("sites")))
 
 
