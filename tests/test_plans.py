@@ -28,6 +28,18 @@ def test_interval_expansion_has_no_range_join(spark):
         assert not any(node in text for node in PYTHON_NODES)
 
 
+def exchange_above_days(text: str) -> bool:
+    """Whether rows are shuffled after single days appear in them."""
+    above, days, _ = text.partition("Generate explode(")
+    assert days
+    return "Exchange" in above
+
+
+def test_plot_days_of_groups_are_summed_before_a_shuffle(spark):
+    text = plan(litter.litterfall_daily_by_group(spark, table_folder("sf0.001")))
+    assert not exchange_above_days(text.partition("Union")[2])
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan(trees.status_classes(spark, table_folder("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,plantStatus:string>" in text
