@@ -39,6 +39,10 @@ def test_trap_days_are_not_shuffled(spark):
     assert not exchange_above_days(plan(litter.litter_trap_daily(spark, table_folder("sf0.001"))))
 
 
+def test_plot_days_are_not_shuffled(spark):
+    assert not exchange_above_days(plan(litter.litter_plot_daily(spark, table_folder("sf0.001"))))
+
+
 def test_plot_days_of_groups_are_summed_before_a_shuffle(spark):
     text = plan(litter.litterfall_daily_by_group(spark, table_folder("sf0.001")))
     assert not exchange_above_days(text.partition("Union")[2])
