@@ -65,8 +65,18 @@ def histories(census: DataFrame, variants: Sequence[Variant], min_height: float
             .agg(F.first("hist").alias("hist"), F.collect_set("variant").alias("variants")))
 
 
+def distinct_runs(variants: Sequence[Variant]) -> dict[tuple[str, StatusLabels], list[Variant]]:
+    """The variants by what their trees depend on; those of one run differ only in the carbon fraction."""
+    runs: dict[tuple[str, StatusLabels], list[Variant]] = {}
+    for v in variants:
+        runs.setdefault((v.rows, v.labels), []).append(v)
+    return runs
+
+
 def variant_fluxes(census: DataFrame, allometry: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     """Stocks and changes per variant, plot and event, as the tree report has them for a single run."""
+    members = list(distinct_runs(variants).values())
+    variants = [run[0] for run in members]
     shared = histories(census, variants)
     keys = [*trees.TREE, "digest", "variants"]
     status, diameter = rules.field(F.col("hist"), "plantStatus"), rules.field(F.col("hist"), "stemDiameter")
@@ -82,11 +92,12 @@ def variant_fluxes(census: DataFrame, allometry: DataFrame, variants: Sequence[V
         parts.append(panel.select(*trees.PLOT_EVENT, "variants", *[counted[name].alias(f"has_{name}") for name in FLUXES],
                                   *[F.when(counted[name], terms[name][1]).alias(name) for name in FLUXES]))
     rows = reduce(DataFrame.unionAll, parts).withColumn("variant", F.explode("variants"))
-    fraction = F.get(F.array(*[F.lit(float(v.carbon_fraction)) for v in variants]), F.col("variant"))
     sums = rows.groupBy("variant", *trees.PLOT_EVENT).agg(*[
         F.when(F.max(f"has_{name}"), F.coalesce(F.sum(name), F.lit(0.0))).alias(name) for name in FLUXES])
-    names = F.get(F.array(*[F.lit(v.name) for v in variants]), F.col("variant"))
-    return sums.select(names.alias("variant"), *trees.PLOT_EVENT, *[(fraction * F.col(name)).alias(name) for name in FLUXES])
+    named = F.array(*[F.array(*[F.struct(F.lit(v.name).alias("name"), F.lit(float(v.carbon_fraction)).alias("fraction")) for v in run])
+                      for run in members])
+    return (sums.withColumn("member", F.explode(F.get(named, F.col("variant"))))
+            .select(F.col("member.name").alias("variant"), *trees.PLOT_EVENT, *[(F.col("member.fraction") * F.col(name)).alias(name) for name in FLUXES]))
 
 
 def release_changes(measurements: DataFrame, census: DataFrame, allometry: DataFrame, cutoff: datetime) -> DataFrame:

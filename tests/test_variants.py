@@ -66,3 +66,8 @@ def test_a_late_cutoff_repairs_no_tree_twice(spark):
         found = variants.histories(census, [variants.Variant("before", early), variants.Variant("after")])
         trees_, count = found.select(*TREE).distinct().count(), found.count()
         assert count == trees_ if same else trees_ < count < 2 * trees_
+
+
+def test_carbon_fractions_share_a_run():
+    runs = variants.distinct_runs(variants.ASSUMPTIONS)
+    assert [[v.name for v in run] for run in runs.values()] == [["reference", "fraction_47"], ["narrow_dead"]]
