@@ -91,9 +91,14 @@ def cut_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str],
         ranged = ranged.where(covers)
     n = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group = Window.partitionBy(*within)
-    ranged = (ranged.repartitionByRange(n, *within)
-              .withColumn("_starts", F.collect_set(F.when(covers, F.col("_lo"))).over(group))
-              .withColumn("_ends", F.collect_set(F.when(covers, F.col("_hi") + 1)).over(group)))
+    ranged = ranged.repartitionByRange(n, *within)
+    if all_days is not None:
+        # before the cuts are added, so that rows are sorted without them
+        first = F.row_number().over(Window.partitionBy(*dict.fromkeys([*within, *all_days])).orderBy("_lo")) == 1
+        ranged = ranged.withColumn("_first", first)
+    # in one step, as rows that wait for the end of their group must not hold cuts
+    ranged = ranged.select("*", F.collect_set(F.when(covers, F.col("_lo"))).over(group).alias("_starts"),
+                           F.collect_set(F.when(covers, F.col("_hi") + 1)).over(group).alias("_ends"))
 
     def stretches(first: Column, end: Column) -> Column:
         """Stretches from day number ``first`` to before ``end``; only the cuts between them are put in order."""
@@ -103,8 +108,6 @@ def cut_intervals(intervals: DataFrame, bounds: DataFrame, keys: Sequence[str],
 
     own = F.when(covers, F.transform(stretches(F.col("_lo"), F.col("_hi") + 1), lambda s: _stretch(s, True)))
     if all_days is not None:
-        first = F.row_number().over(Window.partitionBy(*dict.fromkeys([*within, *all_days])).orderBy(start, end)) == 1
-        ranged = ranged.withColumn("_first", first)
         axis = F.when(F.col("_first"), F.transform(stretches(F.lit(0), F.col("last_k") + 1), lambda s: _stretch(s, False)))
         own = F.concat(F.coalesce(own, F.array()), F.coalesce(axis, F.array()))
     return (ranged.select(*intervals.columns, "t0", F.inline(own)).withColumn("day", add_days("t0", "k")).drop("t0"))

@@ -43,6 +43,17 @@ def test_plot_days_are_not_shuffled(spark):
     assert not exchange_above_days(plan(litter.litter_plot_daily(spark, table_folder("sf0.001"))))
 
 
+def cuts_are_held_by_no_operator(text: str) -> bool:
+    """Whether one window adds all cuts of a group, and no sort or other window gets rows that carry them."""
+    above, cuts, _ = text.rpartition("Window [collect_set(")
+    assert cuts
+    return "Window [" not in above and "Sort [" not in above
+
+
+def test_cuts_of_a_plot_are_not_sorted_or_buffered(spark):
+    assert cuts_are_held_by_no_operator(plan(litter.litter_plot_daily(spark, table_folder("sf0.001"))))
+
+
 def test_plot_days_of_groups_are_summed_before_a_shuffle(spark):
     text = plan(litter.litterfall_daily_by_group(spark, table_folder("sf0.001")))
     assert not exchange_above_days(text.partition("Union")[2])
