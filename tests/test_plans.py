@@ -59,6 +59,12 @@ def test_plot_days_of_groups_are_summed_before_a_shuffle(spark):
     assert not exchange_above_days(text.partition("Union")[2])
 
 
+def test_absent_groups_are_added_once(spark):
+    text = plan(litter.litterfall_daily_by_group(spark, table_folder("sf0.001")))
+    # collections are read for their mass and for the groups that they lack
+    assert text.count("ReadSchema: struct<siteID:string,trapID:string,setDate:timestamp_ntz,collectDate:timestamp_ntz") == 2
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan(trees.status_classes(spark, table_folder("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,plantStatus:string>" in text
