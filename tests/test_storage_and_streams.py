@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 
 from sylvan.jobs import ingest, litter, streams, trees
 from sylvan.plans.litter import litter_trap_rates
+from sylvan.sources.schemas import DELIVERED_TREE_MEASUREMENTS
 from sylvan.sources.tables import (
     STARTED,
     UnfinishedTable,
+    csv_records,
     ingest_table,
     load_sites,
     note_ingest,
@@ -202,6 +206,18 @@ def test_csv_text_comes_back_unchanged(spark, scratch):
     assert got == Counter([*enumerate(texts)] * 2 + [(k, None) for k in range(len(texts))])
 
 
+def test_short_csv_records_are_no_malformed_ones(spark, scratch):
+    """A file with fewer columns than could be read gives no error for each record, and its quoted cells stay whole."""
+    draw = random.Random(5)  # texts made up for this test
+    texts = ["".join(draw.choices(["a", "7", " ", ",", '"', "\n", "\\", "é"], k=draw.randint(1, 12))) for _ in range(3000)]
+    with open(f"{scratch}/remarks.csv", "w", newline="") as file:
+        cells = csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        cells.writerows([["row_id", "plantStatus", "labNote", "remarks"], *[[k, text, text[::-1], text + "x"] for k, text in enumerate(texts)]])
+    read = csv_records(spark.read.option("mode", "FAILFAST"), f"{scratch}/*.csv", DELIVERED_TREE_MEASUREMENTS)
+    assert {(r.row_id, r.plantStatus, r.remarks) for r in read.collect()} == {(str(k), text, text + "x") for k, text in enumerate(texts)}
+    assert read.count() == len(texts)
+
+
 def test_csv_stream_ingest_matches_batch_read(spark, scratch):
     root = table_folder("odd")
     raw = read_source(spark, root, "litter_mass")
