@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import add_days, interval_days
 
+#: Rows dealt to one task that keeps them in memory.
+ROWS_IN_PART = 100_000
+
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a small table evenly over many tasks before an explode multiplies its rows.
@@ -27,6 +30,19 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(n)
 
 
+def dealt(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None, times: int = 1) -> DataFrame:
+    """Deal ``df`` by ``keys`` into parts of about ``ROWS_IN_PART`` rows, for steps that hold all rows of their part.
+
+    Adaptive execution sizes a part by its compressed bytes.  Sorted rows and arrays take many
+    times that in memory, and larger inputs would be written to disk and read again.  The
+    number of rows is that of ``like`` (a stored table is counted without reading it), by
+    default of ``df`` itself, ``times`` the rows that each becomes.  There are never fewer
+    parts than the session's shuffle partitions, or a join would deal the rows again.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-(like or df).count() * times // ROWS_IN_PART)), *keys)
+
+
 def spine_bounds(df: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
     """Per key: origin ``t0`` (earliest non-NULL ``start``) and last day number ``K``.
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from sylvan.jobs import litter, trees
+from sylvan.jobs.common import tables
+from sylvan.operators import intervals
+from sylvan.operators.intervals import dealt
+from sylvan.plans.trees import panel_for_reports, tree_panel
 
 from .conftest import table_folder
 
@@ -65,6 +71,28 @@ def test_absent_groups_are_added_once(spark):
     assert text.count("ReadSchema: struct<siteID:string,trapID:string,setDate:timestamp_ntz,collectDate:timestamp_ntz") == 2
 
 
+def test_measurements_are_dealt_by_plot_once(spark):
+    """Steps per tree run where a plot's rows are, and coefficients travel to the trees, also when no table is small enough to be sent everywhere."""
+    root = table_folder("sf0.001")
+    (allometry,) = tables(spark, root, "allometry")
+    census = trees.stored_census(spark, root)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (panel_for_reports(tree_panel(census, allometry)),):
+            assert not re.search(r"Exchange hashpartitioning\([^)]*individualID", plan(df))
+            assert not re.search(r"SortMergeJoin \[siteID#\d+, GENUS", plan(df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_parts_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "ROWS_IN_PART", 10)
+    assert dealt(spark.range(1000), ["id"]).rdd.getNumPartitions() == 100
+    assert dealt(spark.range(1000), ["id"], times=3).rdd.getNumPartitions() == 300
+    assert dealt(spark.range(20), ["id"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan(trees.status_classes(spark, table_folder("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,plantStatus:string>" in text
