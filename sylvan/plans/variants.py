@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import CARBON_FRACTION, DEAD_STATUSES, FIELD_LABELS, STANDING_DEAD, StatusLabels, is_dead, is_live
 from ..operators import panel as rules
 from ..operators.aggregates import asc_nulls_last, desc_nulls_last, first_by
+from ..operators.intervals import dealt
 from . import trees
 
 FLUXES = ("live", "standing_dead", "growth", "ingrowth", "turnover")
@@ -42,20 +43,24 @@ ASSUMPTIONS = (
 )
 
 
-def histories(census: DataFrame, variants: Sequence[Variant], min_height: float = trees.MIN_HEIGHT) -> DataFrame:
+def histories(census: DataFrame, variants: Sequence[Variant], min_height: float = trees.MIN_HEIGHT,
+              measurements: DataFrame | None = None) -> DataFrame:
     """Each distinct dense history of a tree, with the positions of the ``variants`` that share it.
 
     The census is read once: a row goes into the choice of stems of every variant that sees it.
-    Dates are left out, as no stock or change between surveys depends on them.
+    Dates are left out, as no stock or change between surveys depends on them.  The rows are
+    dealt by plot once, in parts sized by the number of ``measurements`` (by default of the census).
     """
     seen = [F.when(F.expr(v.rows) & ((F.col("measurementHeight") >= min_height) | is_dead("plantStatus", v.labels)), k) for k, v in enumerate(variants)]
-    rows = (census.where(F.col("individualID").isNotNull() & F.col("eventID").isNotNull())
-            .withColumn("variant", F.explode(F.array_compact(F.array(*seen)))))
+    found = (census.where(F.col("individualID").isNotNull() & F.col("eventID").isNotNull())
+             .withColumn("variants", F.array_compact(F.array(*seen))).where(F.size("variants") > 0))
+    rows = dealt(found, trees.PLOT, measurements or census, len(variants)).withColumn("variant", F.explode("variants"))
     order = [*desc_nulls_last("measurementHeight"), *asc_nulls_last("stemDiameter"), F.col("row_id"), F.col("tag_row_id")]
     stems = first_by(rows, [*trees.TREE_EVENT, "variant"], order, ["plantStatus", "stemDiameter", "GENUS", "SPECIES", "totalSampledAreaTrees"])
     undated = stems.withColumns({"date": F.lit(None).cast("date"), "measurementHeight": F.lit(None).cast("double")})
     by = ["variant"]
-    dense = trees.densify(trees.smooth_observed(trees.tree_histories(undated, by)), trees.plot_events(undated, by=by), by)
+    events = trees.plot_events(found.withColumn("variant", F.explode("variants")), by=by)
+    dense = trees.densify(trees.smooth_observed(trees.tree_histories(undated, by)), events, by)
     # variants that read all statuses of a tree alike, and those that a repair writes, repair it alike
     statuses = F.concat(rules.field(F.col("hist"), "plantStatus"), F.array(*map(F.lit, (rules.LIVE_LABEL, rules.DEAD_LABEL, STANDING_DEAD))))
     reading = reduce(lambda other, kv: F.when(F.col("variant") == kv[0], F.transform(
@@ -73,11 +78,12 @@ def distinct_runs(variants: Sequence[Variant]) -> dict[tuple[str, StatusLabels],
     return runs
 
 
-def variant_fluxes(census: DataFrame, allometry: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+def variant_fluxes(census: DataFrame, allometry: DataFrame, variants: Sequence[Variant],
+                   measurements: DataFrame | None = None) -> DataFrame:
     """Stocks and changes per variant, plot and event, as the tree report has them for a single run."""
     members = list(distinct_runs(variants).values())
     variants = [run[0] for run in members]
-    shared = histories(census, variants)
+    shared = histories(census, variants, measurements=measurements)
     keys = [*trees.TREE, "digest", "variants"]
     status, diameter = rules.field(F.col("hist"), "plantStatus"), rules.field(F.col("hist"), "stemDiameter")
     parts = []
@@ -107,7 +113,7 @@ def release_changes(measurements: DataFrame, census: DataFrame, allometry: DataF
     ``n_new_rows`` is 0.  A row without a ``publicationDate`` is only in the later release.
     """
     time = f"TIMESTAMP_NTZ'{cutoff.isoformat(' ')}'"
-    fluxes = variant_fluxes(census, allometry, [Variant("before", f"publicationDate < {time}"), Variant("after")])
+    fluxes = variant_fluxes(census, allometry, [Variant("before", f"publicationDate < {time}"), Variant("after")], measurements)
     before, after = F.col("variant") == "before", F.col("variant") == "after"
     both = fluxes.groupBy(*trees.PLOT_EVENT).agg(F.max(after).alias("known"), *[
         F.max(F.when(run, F.col(name))).alias(f"{name}_{when}") for name in ("live", "standing_dead")

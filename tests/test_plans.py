@@ -9,6 +9,7 @@ from sylvan.jobs.common import tables
 from sylvan.operators import intervals
 from sylvan.operators.intervals import dealt
 from sylvan.plans.trees import panel_for_reports, tree_panel
+from sylvan.plans.variants import ASSUMPTIONS, variant_fluxes
 
 from .conftest import table_folder
 
@@ -79,7 +80,7 @@ def test_measurements_are_dealt_by_plot_once(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for df in (panel_for_reports(tree_panel(census, allometry)),):
+        for df in (panel_for_reports(tree_panel(census, allometry)), variant_fluxes(census, allometry, ASSUMPTIONS)):
             assert not re.search(r"Exchange hashpartitioning\([^)]*individualID", plan(df))
             assert not re.search(r"SortMergeJoin \[siteID#\d+, GENUS", plan(df))
     finally:
