@@ -94,6 +94,17 @@ def test_parts_grow_in_number_with_the_rows(spark, monkeypatch):
     assert dealt(spark.range(20), ["id"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_more_rows_make_more_parts_not_larger_ones(spark, monkeypatch):
+    """Where a session has few shuffle partitions, sorted rows would otherwise outgrow the memory of a task."""
+    monkeypatch.setattr(intervals, "ROWS_IN_PART", 20)
+    monkeypatch.setattr(intervals, "ROWS_IN_SORT", 20)
+    root = table_folder("sf0.001")
+    for name, df, dealing in (("litter_mass", litter.litter_plot_daily(spark, root), r"rangepartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM"),
+                              ("tree_measurements", trees.tree_census(spark, root), r"hashpartitioning\(siteID#\d+, individualID#\d+, (\d+)\), REPARTITION_BY_NUM")):
+        (rows,) = tables(spark, root, name)
+        assert int(re.search(dealing, plan(df))[1]) == -(-rows.count() // 20)
+
+
 def test_scan_reads_only_needed_columns(spark):
     text = plan(trees.status_classes(spark, table_folder("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,plantStatus:string>" in text
