@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .store import table
-from .tokens import PieceEncoder, tokenizer_file
+from .tokens import PieceEncoder, laid_out, tokenizer_file
 
 NEVER = np.iinfo(np.int32).max
 #: Words with more parts merge all pairs of the lowest rank at once instead.
@@ -144,7 +144,7 @@ def _normalised(text: str) -> str:
 def word_encoder(model: str) -> tuple[WordBPE, PieceEncoder]:
     """Kept for the next task of the same Python worker."""
     bpe = WordBPE(model)
-    return bpe, PieceEncoder(bpe.encode_pieces, list(bpe.special))
+    return bpe, PieceEncoder(lambda pieces: laid_out(bpe.encode_pieces(pieces)), list(bpe.special))
 
 
 def encode_and_decode(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

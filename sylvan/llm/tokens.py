@@ -2,7 +2,8 @@
 
 Running text repeats its words, so a text is cut where both supported kinds of tokenizer
 always cut it (before a space or line feed that precedes a word), and the library encodes
-only pieces not seen before.  ``rank_encoder`` gives the same ids in a third of the time: most
+only pieces not seen before.  It gets those of common characters as words, many in one
+call, which saves most of its work around the merging.  ``rank_encoder`` gives the same ids in a third of the time: most
 texts hold only Latin letters, common punctuation, spaces and line feeds, and these are
 merged by the ranks of the vocabulary.
 """
@@ -12,9 +13,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import regex
@@ -43,15 +45,14 @@ class Ragged:
         self.starts = np.zeros(1 << 12, np.int64)
         self.rows = 0
 
-    def append(self, rows: Sequence[Sequence[int]]) -> None:
-        ends = self.starts[self.rows] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
-        self.starts = _room(self.starts, self.rows + len(rows) + 1)
-        self.starts[self.rows + 1 : self.rows + len(rows) + 1] = ends
-        if len(rows):
-            self.flat = _room(self.flat, int(ends[-1]))
-            first = self.starts[self.rows]
-            self.flat[first : ends[-1]] = np.fromiter(chain.from_iterable(rows), np.uint32, ends[-1] - first)
-        self.rows += len(rows)
+    def append(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add rows of the given lengths, whose ids lie one after the other."""
+        first, rows = int(self.starts[self.rows]), self.rows + len(lengths)
+        self.starts = _room(self.starts, rows + 1)
+        self.starts[self.rows + 1 : rows + 1] = first + np.cumsum(lengths)
+        self.flat = _room(self.flat, first + len(ids))
+        self.flat[first : first + len(ids)] = ids
+        self.rows = rows
 
     def take(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the rows in ``index`` one after the other, and the length of each row."""
@@ -66,20 +67,25 @@ def _room(array: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([array, np.empty(max(size, 2 * len(array)) - len(array), array.dtype)])
 
 
+def laid_out(rows: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows one after the other, and the length of each row."""
+    return np.fromiter(chain.from_iterable(rows), np.uint32), np.fromiter(map(len, rows), np.int64, len(rows))
+
+
 class PieceEncoder:
-    """Encodes texts through ``encode``, which turns a list of pieces into a list of id lists.
+    """Encodes texts through ``encode``, which turns a list of pieces into their ids and the number of ids of each.
 
     ``special`` are strings that the tokenizer looks for before it cuts a text.  Texts that
     hold one, or white space other than spaces and line feeds, are encoded whole.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], special: Sequence[str] = ()) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: Sequence[str] = ()) -> None:
         self.encode = encode
         self.whole = re.compile("|".join([f"[{_OTHER_SPACE}]", *map(re.escape, special)]))
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[str, int] = defaultdict(count().__next__)  # a new piece gets the next number when it is looked up
         self.known = Ragged()
 
     def ids(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -87,12 +93,12 @@ class PieceEncoder:
         if len(self.index) > MOST_KEPT:
             self._forget()
         cut = [[t] if self.whole.search(t) else _PIECES.findall(t) for t in (t or "" for t in texts)]
-        index = self.index
-        new = list({p for pieces in cut for p in pieces if p not in index})
-        index |= zip(new, range(self.known.rows, self.known.rows + len(new)))
+        index, before = self.index, len(self.index)
+        numbers = [np.fromiter(map(index.__getitem__, p), np.int64, len(p)) for p in cut]
+        new = list(islice(reversed(index), len(index) - before))[::-1]
         for at in range(0, len(new), 10_000):
-            self.known.append(self.encode(new[at : at + 10_000]))
-        out = [self.known.take(np.fromiter(map(index.__getitem__, p), np.int64, len(p)))[0] for p in cut]
+            self.known.append(*self.encode(new[at : at + 10_000]))
+        out = [self.known.take(n)[0] for n in numbers]
         for piece in new:
             if len(piece) > LONGEST_KEPT:
                 del index[piece]
@@ -127,12 +133,12 @@ def _splitter(parts: dict) -> str:
 
 
 class RankEncoder:
-    """Encodes texts of common characters by the ranks of merged strings, and others through ``rest``.
+    """Encodes texts of common characters by the ranks of merged strings, and others through what ``rest`` returns.
 
     In a vocabulary with word ends, these are bytes of value 0, which such texts don't hold.
     """
 
-    def __init__(self, parts: dict, rest: PieceEncoder) -> None:
+    def __init__(self, parts: dict, rest: Callable[[], PieceEncoder]) -> None:
         import tiktoken
 
         self.rest, self.special = rest, re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
@@ -165,7 +171,7 @@ class RankEncoder:
         """Ids of each text as uint32; a missing text counts as empty."""
         texts = [t or "" for t in texts]
         common = [bool(_COMMON.fullmatch(t)) and not self.special.search(t) and not _LONG_SPACE.search(t) for t in texts]
-        rest = iter(self.rest.ids([t for t, c in zip(texts, common) if not c]))
+        rest = iter(() if all(common) else self.rest().ids([t for t, c in zip(texts, common) if not c]))
         ranked = [t for t, c in zip(texts, common) if c]
         if self.between:
             ranked = [self.between.sub("\0\\g<0>\0", t.lower()).replace(" ", "\0").replace("\n", "\0") + "\0" for t in ranked]
@@ -187,17 +193,71 @@ def library_encoder(model: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def whole(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return laid_out([e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    parts = json.loads(model)
+    if not RankEncoder.fits(parts):
+        return PieceEncoder(whole, special_strings(model))
+    in_words, special = word_merger(parts), re.compile("|".join(map(re.escape, special_strings(model))) or "(?!)")
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        together = "".join(pieces)
+        if _COMMON.fullmatch(together) and not special.search(together):
+            return in_words(pieces)
+        common = np.array([bool(_COMMON.fullmatch(p)) and not special.search(p) for p in pieces])
+        found = Ragged()
+        found.append(*in_words([p for p, c in zip(pieces, common) if c]))
+        found.append(*whole([p for p, c in zip(pieces, common) if not c]))
+        return found.take(np.where(common, np.cumsum(common), common.sum() + np.cumsum(~common)) - 1)
 
     return PieceEncoder(encode, special_strings(model))
 
 
+def _named(text: str, names: dict[int, str]) -> list[str]:
+    """The parts of a text between zero bytes, with a character for each byte."""
+    return text.encode().decode("latin-1").translate(names).split("\0")
+
+
+def word_merger(parts: dict) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes pieces of common characters, cut into words here and merged by the library's model.
+
+    A token covers as many bytes as its name has characters, so the ids of one long list of
+    words can be told apart again.
+    """
+    from tokenizers import Tokenizer
+
+    worded = bool(parts["model"]["end_of_word_suffix"])
+    # a zero byte ends each piece; the two patterns leave it out, so no word reaches over it
+    words_of = regex.compile(_splitter(parts).replace(r"[^\s", r"[^\s\x00") if worded else
+                             BYTE_LEVEL_PATTERN.replace(r"[^\s", r"[^\s\x00").replace(r"(?!\S)", r"(?![^\s\x00])")).findall
+    names = {byte: character for character, byte in byte_characters().items() if byte}
+    sizes = np.zeros(max(parts["model"]["vocab"].values()) + 1, np.int64)
+    for name, number in parts["model"]["vocab"].items():
+        sizes[number] = len(name.removesuffix(_WORD_END) if worded and name != _WORD_END else name)
+    merger = Tokenizer.from_str(json.dumps(parts | dict.fromkeys(("normalizer", "pre_tokenizer", "post_processor", "truncation", "padding"))
+                                           | {"added_tokens": []}))
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = "\0".join(pieces)
+        if worded:
+            text = text.lower()
+        words = _named("\0".join(words_of(text)), names)
+        if words == [""]:
+            return np.empty(0, np.uint32), np.zeros(len(pieces), np.int64)
+        ids = np.array(merger.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+        covered = _named(text.replace(" ", "").replace("\n", "") if worded else text, names)
+        ends = np.cumsum(np.fromiter(map(len, covered), np.int64, len(pieces)))
+        return ids, np.diff(np.searchsorted(np.cumsum(sizes[ids]), ends, "right"), prepend=0)
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def rank_encoder(model: str) -> RankEncoder | PieceEncoder:
     """The fastest encoder of a ``tokenizers`` file with the library's ids; kept for the next task of the same worker."""
     parts = json.loads(model)
-    return RankEncoder(parts, library_encoder(model)) if RankEncoder.fits(parts) else library_encoder(model)
+    return RankEncoder(parts, lambda: library_encoder(model)) if RankEncoder.fits(parts) else library_encoder(model)
 
 
 def special_strings(model: str) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from sylvan.llm import bpe, counts, exact, language, packing, shingles, suffixes, tokenstore
-from sylvan.llm.tokens import RankEncoder, library_encoder, rank_encoder, tokenizer_file
+from sylvan.llm.tokens import RankEncoder, library_encoder, rank_encoder, tokenizer_file, word_merger
 
 SCHEMA = "doc_id long, text string, lang string, digest string, row int, tokens string"
 ODD = ["", " ", "Hello  World's don't ΑΣ ΣΑΣ. İstanbul \x1c x\x1dy \x85 \u2003 a\tb\r\nc", "a \n b", "  x  y\n\n z  ", "a \tb",
@@ -69,6 +70,18 @@ def test_ids_by_ranks_equal_the_library(name):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_merged_together_equal_the_library(name):
+    model, rng = tokenizer_file(name), random.Random(10)
+    library, merge = Tokenizer.from_str(model), word_merger(json.loads(model))
+    parts = [*map(chr, [*range(33, 127), *range(0xA1, 0x300)]), *"eettaaoinshr", "'s", "'LL", "1234", "Straße", "İI", "</w>"]
+    pieces = [rng.choice(["", " ", "\n"]) + "".join(rng.choice(parts) for _ in range(rng.randint(1, 9))) for _ in range(3000)]
+    pieces += [" ", "\n", "  \n ", "a" * 5000]
+    ids, lengths = merge(pieces)
+    for piece, end, length in zip(pieces, np.cumsum(lengths), lengths, strict=True):
+        assert ids[end - length : end].tolist() == library.encode(piece, add_special_tokens=False).ids, piece
+
+
 def test_decoding_equals_the_library(docs, texts):
     model = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(model)
