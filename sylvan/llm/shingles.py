@@ -14,11 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .blocks import LINKS, by_group, compare, components, linked_groups, meetings, samples_needed
 from .store import stored, table
+from .suffixes import compressed
 
 WORDS = 5
 JACCARD = 0.8
@@ -125,8 +127,16 @@ def _leaves(classes: DataFrame, runs: int) -> DataFrame:
     return reduce(DataFrame.union, left)
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte of each token: equal tokens stay equal, and few others become so."""
+    for batch in batches:
+        tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, TOKENS).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([t.tobytes() for t in tokens], pa.binary())],
+                                         ["row", "copies", "tokens"])
+
+
 def _likely(jaccard: float, group: pa.Table) -> pa.RecordBatch | None:
-    tokens = np.frombuffer(b"".join(group.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS)
+    tokens = np.frombuffer(b"".join(group.column("tokens").to_pylist()), np.uint8).reshape(-1, TOKENS)
 
     def pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step, found = max(1, (1 << 23) // (TOKENS * max(len(b), 1))), []
@@ -141,8 +151,9 @@ def _likely(jaccard: float, group: pa.Table) -> pa.RecordBatch | None:
 
 def _exact(jaccard: float, size: int, group: pa.Table) -> pa.RecordBatch | None:
     """Links between whole texts, by counting the n-grams that they share."""
-    number: dict[str, int] = {}
-    texts = [[number.setdefault(w, len(number) + 1) for w in text.split("\x00")] for text in group.column("words").to_pylist()]
+    number: dict[bytes, int] = {}
+    whole = map(zstandard.ZstdDecompressor().decompress, group.column("words").to_pylist())
+    texts = [[number.setdefault(w, len(number) + 1) for w in text.split(b"\x00")] for text in whole]
     starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     hashes, begins = shingle_hashes(np.concatenate([np.array(t, np.uint64) for t in texts]), starts, size)
     owner = np.repeat(np.arange(len(texts)), np.diff(begins))
@@ -184,13 +195,15 @@ def near_texts(docs: DataFrame, jaccard: float = JACCARD, size: int = WORDS, doc
                                                   F.first("tokens").alias("tokens"))
                      .withColumn("row", F.monotonically_increasing_id()), "word-sequences")
     met = meetings(_leaves(classes, runs_needed(jaccard)), "bucket", "row", BLOCK)
-    met = met.join(classes.select("row", "copies", "tokens"), "row")
+    # a text travels once for each bucket, so it takes only what the estimate needs
+    short = classes.select("row", "copies", "tokens").mapInArrow(_short, "row long, copies long, tokens binary")
+    met = met.join(short, "row")
     likely = by_group(met, ["bucket", "i", "j"], lambda group: _likely(jaccard, group), LINKS)
     groups = stored(components(likely.select(F.col("row").alias("a"), F.col("root").alias("b"))), "likely-duplicates")
 
     wanted = groups.join(classes.select("row", "digest", "least", "copies"), "row")
     texts = docs.withColumn("words", words_of("text")).where("size(words) > 0").select(
-        "doc_id", F.sha2(F.array_join("words", " "), 256).alias("digest"), F.array_join("words", "\x00").alias("words"))
+        "doc_id", F.sha2(F.array_join("words", " "), 256).alias("digest"), compressed(F.array_join("words", "\x00").cast("binary")).alias("words"))
     # repeated rows have the same identifier; one of them stands for all
     texts = texts.join(wanted, "digest").where("doc_id <=> least.doc_id").dropDuplicates(["digest"]).select("row", "copies", "words")
     met = meetings(groups, "root", "row", BLOCK).withColumnRenamed("root", "bucket").join(texts, "row")

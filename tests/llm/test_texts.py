@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -153,6 +154,13 @@ def test_near_copies(docs, texts):
     assert Counter((r.doc_id, r.n_links) for r in shingles.near_texts(docs).collect()) == expected
 
 
+def test_compared_texts_take_a_byte_for_each_token():
+    tokens = np.random.default_rng(3).integers(0, 1 << 16, (5, shingles.TOKENS), dtype=np.uint16)
+    batch = pa.RecordBatch.from_pydict({"row": range(5), "copies": [1] * 5, "tokens": [t.tobytes() for t in tokens]})
+    (short,) = shingles._short(iter([batch]))
+    assert short.column("tokens").to_pylist() == [(t & 255).astype(np.uint8).tobytes() for t in tokens]
+
+
 def test_runs_reach_the_stated_recall():
     rng, missed = np.random.default_rng(4), 0
     picks = [rng.choice(shingles.TOKENS, shingles.DEPTH, replace=False) for _ in range(shingles.runs_needed(0.8))]
